@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date-time with a UTC offset or Z, the only instant text accepted.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+# ISO-8601 date-time with Z or a UTC offset of at most 18 hours, the only instant text accepted.
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))$"
 # A calendar date as yyyy-MM-dd.
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 # The longest leading decimal number after leading white space: sign, digits,

@@ -29,8 +29,15 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+# Columns that break ties between versions landed at the same instant with the
+# same update time: any of them is a right answer, so prefer present values in
+# a fixed order to make the choice repeatable.
+TIE_BREAK = ["created_at", "observed_at", "taxon_id", "user_id", "user_login", "latitude", "longitude", "quality_grade"]
+
+
 def landing_order() -> list[Column]:
-    return [F.desc("fetched_at"), F.desc_nulls_last("updated_at")]
+    """Last landed first, then newest update, then the fixed tie-break."""
+    return [F.desc("fetched_at"), F.desc_nulls_last("updated_at"), *[F.desc_nulls_last(c) for c in TIE_BREAK]]
 
 
 def slim_versions(feed: DataFrame) -> DataFrame:

@@ -1,0 +1,46 @@
+"""Reference SQL (DuckDB dialect) for the login directory and the boards built on it."""
+
+PLACEHOLDER = "'unknown@example.invalid'"
+
+# Directory rows of the backfill, without the write times.
+DIRECTORY_CTE = f"""
+meta AS (
+  SELECT id, email, created_at,
+    CASE WHEN json_valid(raw_user_meta_data) THEN json_extract_string(raw_user_meta_data, '$.email') END AS m_email,
+    CASE WHEN json_valid(raw_user_meta_data) THEN json_extract_string(raw_user_meta_data, '$.provider') END AS m_provider
+  FROM signups
+),
+cand AS (
+  SELECT id AS user_id,
+    CASE WHEN coalesce(email, m_email) IS NULL OR length(trim(coalesce(email, m_email))) = 0 THEN {PLACEHOLDER}
+         ELSE coalesce(email, m_email) END AS email,
+    coalesce(m_provider, 'email') AS provider, created_at
+  FROM meta
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY lower(email) ORDER BY created_at ASC, user_id ASC) AS rn FROM cand
+),
+directory AS (SELECT user_id, email, provider FROM ranked WHERE rn = 1 OR email = {PLACEHOLDER})"""
+
+BACKFILL_LOGIN_DIRECTORY_SQL = f"WITH {DIRECTORY_CTE} SELECT * FROM directory"
+
+VISIBLE_LOGIN_ROWS_SQL = BACKFILL_LOGIN_DIRECTORY_SQL
+
+MATCH_CTE = f"""{DIRECTORY_CTE},
+named AS (
+  SELECT DISTINCT u.user_id, d.rid, d.points
+  FROM (SELECT row_number() OVER () AS rid, * FROM daily_scores) d
+  JOIN directory u ON u.user_id = d.roster_id OR u.user_id = d.student_id OR u.user_id = d.person_id
+),
+matches AS (
+  SELECT u.user_id, count(n.rid) AS matched_rows, CAST(coalesce(sum(n.points), 0) AS DECIMAL(28,4)) AS points_sum
+  FROM directory u LEFT JOIN named n ON n.user_id = u.user_id GROUP BY u.user_id
+)"""
+
+MATCH_SCORES_ANY_ID_SQL = f"WITH {MATCH_CTE} SELECT * FROM matches"
+
+UNIFIED_LEADERBOARD_SQL = f"""WITH {MATCH_CTE}
+SELECT u.user_id, u.email, u.provider, CAST(round(m.points_sum) AS INTEGER) AS total_score,
+  dense_rank() OVER (ORDER BY m.points_sum DESC) AS rank
+FROM directory u JOIN matches m ON m.user_id = u.user_id
+"""
