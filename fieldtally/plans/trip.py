@@ -118,3 +118,21 @@ def build_daily_scores(spark: SparkSession, folder: str, target: str | None = No
     table = VersionedTable(spark, target or f"{new_workspace(spark, 'daily-scores')}/daily_scores")
     table.publish(rows)
     return table.read()
+
+
+def upsert_trip_windows(spark: SparkSession, folder: str, batch: DataFrame, target: str | None = None) -> DataFrame:
+    """Seed upsert of trip windows: new keys are inserted, a known key takes both batch dates.
+
+    The stored table starts as the folder's ``trip_windows``; keys compare
+    exactly and dates are not checked for order. Returns the stored table after
+    the batch; applying the same batch again gives the same table.
+    """
+    from fieldtally.sinks.keyed import merge
+
+    prepare(spark)
+    table = VersionedTable(spark, target or f"{new_workspace(spark, 'trips')}/trip_windows")
+    if table.current_version() is None:
+        table.publish(common.table(spark, folder, "trip_windows"))
+    rows = batch.select("trip_key", F.col("start_date").cast("date"), F.col("end_date").cast("date"))
+    table.publish(merge(table.read(), rows, ["trip_key"]))
+    return table.read()
