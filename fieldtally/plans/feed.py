@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions import columns as X
@@ -13,7 +13,7 @@ from fieldtally.operators import observations as O
 from fieldtally.plans import common
 from fieldtally.schemas import OBSERVATION_COLUMNS
 from fieldtally.session import new_workspace, prepare
-from fieldtally.sinks.keyed import merge, upsert
+from fieldtally.sinks.bucketed import KeyedTable
 from fieldtally.sinks.versioned import VersionedTable
 from fieldtally.sources import pages as P
 
@@ -55,10 +55,9 @@ def reject_bad_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 def current_observations(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Upsert the whole feed into the keyed observation table and return the stored table."""
     prepare(spark)
-    table = VersionedTable(spark, target or f"{new_workspace(spark, 'observations')}/observations")
-    return upsert(table, O.slim_versions(_feed(spark, folder)), ["obs_id"], O.landing_order()).select(
-        *OBSERVATION_COLUMNS
-    )
+    table = KeyedTable(spark, target or f"{new_workspace(spark, 'observations')}/observations", ["obs_id"])
+    table.upsert(O.slim_versions(_feed(spark, folder)), O.landing_order())
+    return table.read().select(*OBSERVATION_COLUMNS)
 
 
 def keyset_page(spark: SparkSession, folder: str, cursor: int | None = None, n: int = 100) -> DataFrame:
@@ -157,14 +156,14 @@ def sync_feed_incremental(
     feed = _feed(spark, folder)
     cut = cut if cut is not None else default_cut(feed)
     root = target or new_workspace(spark, "sync")
-    table = VersionedTable(spark, f"{root}/observations")
+    table = KeyedTable(spark, f"{root}/observations", ["obs_id"])
     if cut is not None:
         before = feed.where(F.col("fetched_at") < F.lit(cut))
         after = feed.where(F.col("fetched_at") >= F.lit(cut))
     else:
         before, after = feed.where(F.lit(False)), feed
     if table.current_version() is None:
-        table.publish(O.latest_per_key(O.slim_versions(before), ["obs_id"], O.landing_order()))
+        table.upsert(O.slim_versions(before), O.landing_order())
     report = incremental_sync(table, after, overlap_seconds, rejects=VersionedTable(spark, f"{root}/rejects"))
     sync_feed_incremental.last_report = report
     return table.read().select(*OBSERVATION_COLUMNS)
@@ -174,11 +173,12 @@ sync_feed_incremental.last_report = {}
 
 
 def incremental_sync(
-    table: VersionedTable, batch_feed: DataFrame, overlap_seconds: int = 30, rejects: VersionedTable | None = None
+    table: KeyedTable, batch_feed: DataFrame, overlap_seconds: int = 30, rejects: VersionedTable | None = None
 ) -> dict:
     """Upsert the feed rows updated at or after the stored mark minus the overlap.
 
-    An empty target or no mark means a full load. Returns the rows written and the new mark.
+    An empty target or no mark means a full load. Only the buckets that the
+    batch touches are rewritten. Returns the rows written and the new mark.
     """
     target = table.read()
     mark = None
@@ -190,8 +190,6 @@ def incremental_sync(
     if mark is not None:
         resume = mark - dt.timedelta(seconds=overlap_seconds)
         rows = rows.where(F.col("updated_at") >= F.lit(resume))
-    counter = Observation("sync_rows")
-    reduced = O.latest_per_key(rows, ["obs_id"], O.landing_order()).observe(counter, F.count(F.lit(1)).alias("n"))
-    table.publish(merge(target, reduced, ["obs_id"]))
+    table.upsert(rows, O.landing_order())
     new_mark = table.read().agg(F.max("updated_at").alias("m")).first()["m"]
-    return {"rows_written": int(counter.get.get("n", 0) or 0), "high_water": new_mark}
+    return {"rows_written": table.last_written, "high_water": new_mark}

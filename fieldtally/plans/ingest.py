@@ -15,7 +15,7 @@ from fieldtally.operators import observations as O
 from fieldtally.plans import common
 from fieldtally.plans.trip import daily_scores_from_run
 from fieldtally.session import new_workspace, prepare
-from fieldtally.sinks.keyed import upsert
+from fieldtally.sinks.bucketed import KeyedTable
 from fieldtally.sinks.versioned import VersionedTable
 from fieldtally.sources import pages as P
 
@@ -43,8 +43,11 @@ def ingest_pages(
 ) -> DataFrame:
     """Select the scope from the pages, normalize wide, upsert into ``target`` and return the stored table."""
     rows = filters.select_scope(wide_rows_from_pages(pages), members, scope)
-    table = VersionedTable(spark, target)
-    stored = upsert(table, rows, ["obs_id"], batch_order())
+    table = KeyedTable(spark, target, ["obs_id"])
+    table.upsert(rows, batch_order())
+    stored = table.read()
+    if stored is None:
+        stored = rows.where(F.lit(False))
     return stored.drop("fetched_at", "page_id")
 
 
@@ -92,9 +95,11 @@ def trip_board_from_pages(
     root = root or new_workspace(spark, "trip-board")
     slim = normalize.normalize_slim(P.page_elements(common.table(spark, folder, "obs_pages")), keep=("fetched_at", "page_id", "position"))
     order = [F.desc("fetched_at"), F.desc("page_id"), F.desc("position")]
-    observations = upsert(
-        VersionedTable(spark, f"{root}/observations"), slim.drop("raw_json"), ["obs_id"], order
-    )
+    obs_table = KeyedTable(spark, f"{root}/observations", ["obs_id"])
+    obs_table.upsert(slim.drop("raw_json"), order)
+    observations = obs_table.read()
+    if observations is None:
+        observations = slim.drop("raw_json").where(F.lit(False))
     run = common.latest_run_id(spark, folder)
     eligible = scoring.eligible_observations(observations, common.bounds(spark, folder))
     scores = scoring.score_observations(eligible, run) if run is not None else scoring.empty_scores(eligible)

@@ -24,7 +24,7 @@ from fieldtally.operators import directory as D
 from fieldtally.operators import normalize, scoring
 from fieldtally.operators import observations as O
 from fieldtally.schemas import OBSERVATION_COLUMNS, TABLES
-from fieldtally.sinks.keyed import merge
+from fieldtally.sinks.bucketed import KeyedTable
 from fieldtally.sinks.versioned import VersionedTable
 from fieldtally.sources import pages as P
 
@@ -62,12 +62,9 @@ def not_older(t: DataFrame, b: DataFrame):
     )
 
 
-def upsert_feed_batch(observations: VersionedTable, batch: DataFrame) -> DataFrame:
-    """Upsert one batch of feed records; returns the batch's reduced rows (one per id)."""
-    versions = O.slim_versions(batch)
-    reduced = O.latest_per_key(versions, ["obs_id"], O.landing_order())
-    observations.publish(merge(observations.read(), reduced, ["obs_id"], not_older))
-    return reduced
+def upsert_feed_batch(observations: KeyedTable, batch: DataFrame) -> None:
+    """Upsert one batch of feed records; only the buckets the batch touches are rewritten."""
+    observations.upsert(O.slim_versions(batch), O.landing_order(), not_older)
 
 
 def stream_feed_sync(
@@ -78,7 +75,7 @@ def stream_feed_sync(
     max_files: int | None = None,
 ) -> DataFrame:
     """Keep ``<root>/observations`` equal to the fold of every feed file under ``source``."""
-    observations = VersionedTable(spark, f"{root}/observations")
+    observations = KeyedTable(spark, f"{root}/observations", ["obs_id"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
         upsert_feed_batch(observations, batch)
@@ -107,7 +104,7 @@ def stream_incremental_scoring(
     observers' rows are kept. Scores depend only on one observer's records, so
     this equals a full rescore.
     """
-    observations = VersionedTable(spark, f"{root}/observations")
+    observations = KeyedTable(spark, f"{root}/observations", ["obs_id"])
     scores = VersionedTable(spark, f"{root}/run_scores")
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -147,7 +144,7 @@ def stream_pages_ingest(
     spark: SparkSession, source: str, root: str, glob: str | None = None, max_files: int | None = None
 ) -> DataFrame | None:
     """Keep ``<root>/observations`` as the slim rows of every element of every parseable page."""
-    observations = VersionedTable(spark, f"{root}/observations")
+    observations = KeyedTable(spark, f"{root}/observations", ["obs_id"])
     quarantine = VersionedTable(spark, f"{root}/quarantine")
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -162,8 +159,7 @@ def stream_pages_ingest(
             F.col("position").alias("_pos"),
         )
         order = [F.desc("_page_at"), F.desc("_page_id"), F.desc("_pos")]
-        reduced = O.latest_per_key(rows, ["obs_id"], order)
-        observations.publish(merge(observations.read(), reduced, ["obs_id"], page_wins))
+        observations.upsert(rows, order, page_wins)
 
     run_to_end(file_stream(spark, source, "obs_pages", glob, max_files), handle, f"{root}/_checkpoints/pages")
     table = observations.read()
