@@ -57,20 +57,30 @@ def _read_text(spark: SparkSession, path: str) -> str:
 class KeyedTable:
     """A table with a unique key, upserted bucket by bucket."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        buckets: int | None = None,
+        bucket_by: Sequence[str] | None = None,
+    ):
         """``buckets`` is fixed when the table is first written (default: the session's shuffle
         partitions, so a bucket is about one shuffle partition of the table); an existing
-        table keeps the count recorded in its manifest."""
+        table keeps the count recorded in its manifest. ``bucket_by`` (default: the key)
+        names the columns that place a row in its bucket; grouping rows of one observer
+        into one bucket lets :meth:`replace_groups` rewrite only those observers' buckets."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.bucket_by = list(bucket_by or key)
         self.buckets = buckets or shuffle_partitions(spark)
         self.last_written = 0
 
     # ------------------------------------------------------------ layout
 
     def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_by]), F.lit(self.buckets)).cast("int")
 
     def _manifest_versions(self) -> list[int]:
         names = _list_files(self.spark, f"{self.path}/{_MANIFESTS}")
@@ -143,18 +153,53 @@ class KeyedTable:
             merged = merge(target, reduced.repartition(n, BUCKET), [BUCKET, *self.key], replace_when)
             merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(out)
             held = {int(b): v for b, v in old["buckets"].items()}
+        return self._commit(version, out, held, merged.drop(BUCKET).schema)
+
+    def _commit(self, version: int, out: str, held: dict, schema: T.StructType, cleared: Sequence[int] = ()) -> int:
+        """Point every bucket written under ``out`` at ``version`` and publish the manifest."""
         written = {int(d.split("=", 1)[1]) for d in list_dirs(self.spark, out) if d.startswith(f"{BUCKET}=")}
+        for b in cleared:
+            held.pop(b, None)
         for b in written:
             held[b] = version
         manifest = {
-            "schema": merged.drop(BUCKET).schema.json(),
+            "schema": schema.json(),
             "key": self.key,
+            "bucket_by": self.bucket_by,
             "buckets_total": self.buckets,
             "buckets": {str(b): v for b, v in sorted(held.items())},
         }
         _write_text(self.spark, f"{self.path}/{_MANIFESTS}/m{version:06d}.json", json.dumps(manifest))
         return version
 
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> int | None:
+        """Replace every stored row of the given groups (``bucket_by`` values) with ``rows``.
+
+        ``rows`` must belong to those groups. Only the buckets of the groups are
+        rewritten; a bucket left with no rows is dropped from the manifest.
+        """
+        old = self.manifest()
+        if old is not None:
+            self.buckets = int(old["buckets_total"])
+        keyed = groups.select(*self.bucket_by).distinct().withColumn(BUCKET, self.bucket_of())
+        touched = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
+        if not touched:
+            return None
+        version = (max(self._all_versions() or [0])) + 1
+        out = f"{self.path}/v{version:06d}"
+        fresh = rows.withColumn(BUCKET, self.bucket_of())
+        if old is not None:
+            kept = self.read(touched).withColumn(BUCKET, self.bucket_of()).join(
+                keyed, [BUCKET, *self.bucket_by], "left_anti"
+            )
+            fresh = kept.unionByName(fresh, allowMissingColumns=True)
+        counter = Observation(f"rows-{version}")
+        fresh = fresh.repartition(len(touched), BUCKET).observe(counter, F.count(F.lit(1)).alias("n"))
+        fresh.write.mode("errorifexists").partitionBy(BUCKET).parquet(out)
+        self.last_written = int(counter.get.get("n", 0) or 0)
+        held = {} if old is None else {int(b): v for b, v in old["buckets"].items()}
+        return self._commit(version, out, held, fresh.drop(BUCKET).schema, cleared=touched)
+
     def _all_versions(self) -> list[int]:
         return [int(d[1:]) for d in list_dirs(self.spark, self.path) if d.startswith("v") and d[1:].isdigit()]
 

@@ -105,7 +105,8 @@ def stream_incremental_scoring(
     this equals a full rescore.
     """
     observations = KeyedTable(spark, f"{root}/observations", ["obs_id"])
-    scores = VersionedTable(spark, f"{root}/run_scores")
+    # Scores are placed in buckets by observer, so rescoring some observers rewrites only their buckets.
+    scores = KeyedTable(spark, f"{root}/run_scores", ["obs_id"], bucket_by=["user_login"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if run_id is None:
@@ -120,9 +121,7 @@ def stream_incremental_scoring(
         current = observations.read().select(*OBSERVATION_COLUMNS)
         touched = current.join(affected, "user_login", "left_semi")
         fresh = scoring.score_observations(scoring.eligible_observations(touched, bounds), run_id)
-        old = scores.read()
-        kept = old.join(affected, "user_login", "left_anti") if old is not None else None
-        scores.publish(fresh if kept is None else kept.unionByName(fresh))
+        scores.replace_groups(affected, fresh)
 
     run_to_end(file_stream(spark, source, "obs_feed", glob, max_files), handle, f"{root}/_checkpoints/scoring")
     return scores.read()

@@ -77,3 +77,19 @@ def test_replace_run_clears_the_run_even_when_empty(spark):
     assert run_store.replace_run(path, "r1", rows.where(F.lit(False))) == 0
     stored = run_store.read_scores(spark, path)
     assert [(r["run_id"], r["obs_id"]) for r in stored.collect()] == [("r2", 5)]
+
+
+def test_replace_groups_rewrites_only_those_groups(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="groups-") + "/s", ["id"], buckets=8, bucket_by=["g"])
+    cols = "id long, g string, v string"
+    table.replace_groups(
+        spark.createDataFrame([("a",), ("b",), ("c",)], "g string"),
+        spark.createDataFrame([(1, "a", "x"), (2, "b", "x"), (3, "c", "x"), (4, "c", "x")], cols),
+    )
+    before = table.manifest()["buckets"]
+    table.replace_groups(spark.createDataFrame([("c",), ("d",)], "g string"), spark.createDataFrame([(9, "d", "y")], cols))
+    got = sorted(tuple(r) for r in table.read().select("id", "g", "v").collect())
+    assert got == [(1, "a", "x"), (2, "b", "x"), (9, "d", "y")]
+    after = table.manifest()["buckets"]
+    untouched = {b for b in before if b in after and after[b] == before[b]}
+    assert untouched, "buckets of groups a and b that were not named keep their version"
