@@ -41,6 +41,14 @@ class Scope:
     def has_dates(self) -> bool:
         return self.d1 is not None or self.d2 is not None
 
+    def check(self) -> None:
+        """Refuse a box whose edges are inverted or out of range, instead of ignoring it."""
+        if self.south is not None and self.north is not None and self.south > self.north:
+            raise ValueError("box south edge is north of its north edge")
+        for name, v, lim in (("south", self.south, 90), ("north", self.north, 90), ("west", self.west, 180), ("east", self.east, 180)):
+            if v is not None and not -lim <= v <= lim:
+                raise ValueError(f"box {name} edge {v} is out of range")
+
     def resolved_mode(self) -> str:
         if self.user_login is not None:
             return "user"
@@ -118,6 +126,7 @@ def select_scope(obs: DataFrame, members: DataFrame | None, scope: Scope, id_col
     unfiltered.
     """
     mode = scope.resolved_mode()
+    scope.check()
     if mode == "user":
         if scope.user_login is None:
             raise ValueError("user mode needs a login")
@@ -135,6 +144,7 @@ def select_scope(obs: DataFrame, members: DataFrame | None, scope: Scope, id_col
 
 def combined_scope(obs: DataFrame, members: DataFrame | None, scope: Scope, id_col: str = "obs_id") -> DataFrame:
     """The incremental sync's scope: project, dates and box always combined."""
+    scope.check()
     out = obs
     if scope.project is not None:
         if members is None:

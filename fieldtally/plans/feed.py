@@ -138,19 +138,20 @@ def default_cut(feed: DataFrame):
     return row["lo"] + (row["hi"] - row["lo"]) / 2
 
 
-def sync_feed_incremental(
+def sync_feed_incremental_job(
     spark: SparkSession,
     folder: str,
     cut: dt.datetime | None = None,
     target: str | None = None,
     overlap_seconds: int = 30,
-) -> DataFrame:
+) -> tuple[DataFrame, dict]:
     """Incremental sync: rows updated since the target's high-water mark minus the overlap.
 
     The target starts as the observations upserted from feed rows landed before
-    ``cut``; the batch is the rows landed at or after it. Rows with invalid
-    timestamps are set aside, the rest are filtered by the mark and upserted.
-    The written count and new mark are ``sync_feed_incremental.last_report``.
+    ``cut`` (default: the midpoint of the landing times); the batch is the rows
+    landed at or after it. Rows with invalid timestamps are set aside, the rest
+    are filtered by the mark and upserted. Returns the table after the sync and
+    a report with the rows written and the new mark.
     """
     prepare(spark)
     feed = _feed(spark, folder)
@@ -165,11 +166,12 @@ def sync_feed_incremental(
     if table.current_version() is None:
         table.upsert(O.slim_versions(before), O.landing_order())
     report = incremental_sync(table, after, overlap_seconds, rejects=VersionedTable(spark, f"{root}/rejects"))
-    sync_feed_incremental.last_report = report
-    return table.read().select(*OBSERVATION_COLUMNS)
+    return table.read().select(*OBSERVATION_COLUMNS), report
 
 
-sync_feed_incremental.last_report = {}
+def sync_feed_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The observations table after one incremental sync (see :func:`sync_feed_incremental_job`)."""
+    return sync_feed_incremental_job(spark, folder)[0]
 
 
 def incremental_sync(

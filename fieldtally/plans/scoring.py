@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,30 +72,40 @@ def top_scored(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 # ---------------------------------------------------------------- writes
 
 
-def score_run(
+@dataclass(frozen=True)
+class ScoreRunResult:
+    """What a scoring run leaves behind: its id, the stored rows and how many were written."""
+
+    run_id: str | None
+    rows: DataFrame
+    written: int
+
+
+def score_run_job(
     spark: SparkSession,
     folder: str,
     run_id: str | None = None,
     scores_path: str | None = None,
-) -> DataFrame:
+) -> ScoreRunResult:
     """Score one run (the parameter, else the latest) and replace that run's stored rows.
 
-    With no run at all nothing is written and the returned frame is empty. The
-    stored rows of the run are returned, read back from storage; the number
-    written is on the job's result as ``score_run.last_count``.
+    With no run at all nothing is written and the count is 0.
     """
     prepare(spark)
     scores_path = scores_path or f"{new_workspace(spark, 'scores')}/scores"
     run = run_id if run_id is not None else common.latest_run_id(spark, folder)
     if run is None:
-        score_run.last_count = 0
-        return scoring.empty_scores(common.eligible(spark, folder)).withColumn("created_at", F.current_timestamp())
+        empty = scoring.empty_scores(common.eligible(spark, folder)).withColumn("created_at", F.current_timestamp())
+        return ScoreRunResult(None, empty, 0)
     rows = scoring.score_observations(common.eligible(spark, folder), run)
-    score_run.last_count = run_store.replace_run(scores_path, run, rows)
-    return run_store.read_scores(spark, scores_path).where(F.col("run_id") == F.lit(run))
+    written = run_store.replace_run(scores_path, run, rows)
+    stored = run_store.read_scores(spark, scores_path).where(F.col("run_id") == F.lit(run))
+    return ScoreRunResult(run, stored, written)
 
 
-score_run.last_count = 0
+def score_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored rows of the latest run after scoring it (see :func:`score_run_job`)."""
+    return score_run_job(spark, folder).rows
 
 
 def refresh_overall_snapshot(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -139,8 +151,7 @@ def approx_points_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
     """Approximate median and 90th percentile of observer totals for every run in the ledger.
 
     Scores do not depend on the run id, so every run's totals equal the totals
-    of one scoring pass; the ledger's ids are attached with a join on the run
-    list, which has one row per run.
+    of one scoring pass; its three summary numbers are attached to each ledger id.
     """
     from fieldtally.operators.approx import run_point_quantiles
 

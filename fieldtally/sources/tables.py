@@ -26,3 +26,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, n) for n in names]
+
+
+def select_rows(df: DataFrame, columns=None, order=None, limit: int | None = None) -> DataFrame:
+    """A table, view or snapshot read with a column list, an order and a limit.
+
+    Give ``order`` a unique last key when a limit is used, so the rows kept are
+    repeatable; the limit is planned as a take-ordered (a top-k per task).
+    """
+    out = df if not columns else df.select(*columns)
+    if order:
+        out = out.orderBy(*order)
+    if limit is not None:
+        out = out.limit(limit)
+    return out

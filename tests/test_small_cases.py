@@ -155,8 +155,8 @@ def test_rounding_is_half_away_from_zero(spark):
 
 def _record(**kw):
     base = {f.name: None for f in OBS_FEED.fields}
+    base["fetched_at"] = dt.datetime(2025, 11, 20, tzinfo=UTC)
     base.update(kw)
-    base.setdefault("fetched_at", dt.datetime(2025, 11, 20, tzinfo=UTC))
     return base
 
 
@@ -242,3 +242,21 @@ def test_login_directory_rules(spark):
 def test_visible_rows(spark, role, caller, expected):
     directory = spark.createDataFrame([("a",), ("b",), ("c",)], "user_id string")
     assert D.visible_rows(directory, caller, role).count() == expected
+
+
+def test_scope_rules(spark):
+    from fieldtally.operators import filters
+
+    with pytest.raises(ValueError):
+        filters.Scope(mode="DEMO").resolved_mode()
+    with pytest.raises(ValueError):
+        filters.select_scope(g1_observations(spark), None, filters.Scope(mode="trip"))
+    with pytest.raises(ValueError):
+        filters.select_scope(g1_observations(spark), None, filters.Scope(mode="trip", south=10.0, north=9.0))
+    assert filters.Scope(user_login="ana", project="p").resolved_mode() == "user"
+    user_rows = filters.select_scope(g1_observations(spark), None, filters.Scope(user_login="ben", d1=dt.date(2030, 1, 1)))
+    assert user_rows.count() == 4
+    box = filters.select_scope(
+        g1_observations(spark), None, filters.Scope(mode="trip", south=9.7, north=10.0, west=-84.2, east=-83.5)
+    )
+    assert 10 not in {r["obs_id"] for r in box.collect()}
