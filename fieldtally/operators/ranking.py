@@ -15,7 +15,8 @@ The primitives here number rows in a total order instead:
    each range its global offset, broadcast back to the ranges.
 
 Ranks within a group subtract the group's first global index, found with an
-aggregate that combines map-side before it shuffles.
+aggregate that combines map-side before it shuffles. Inputs are checkpointed to
+the shared folder before they are read several times.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.session import shuffle_partitions
+from fieldtally.session import ensure_checkpoint_dir, shuffle_partitions
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the task index above bit 33
 
@@ -66,14 +67,25 @@ def global_index(df: DataFrame, order: Sequence[Column], name: str = "_idx", par
     )
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, so plans that read it several
+    times do not recompute its upstream, and a lost executor does not replay that upstream."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def row_number_within(
-    df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "seq"
+    df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "seq", materialize: bool = True
 ) -> DataFrame:
     """Add ``name``: 1, 2, ... inside each ``partition`` group in ``order``.
 
     Same result as ``row_number().over(Window.partitionBy(partition).orderBy(order))``
-    when ``order`` breaks every tie.
+    when ``order`` breaks every tie. The input is read several times (numbering,
+    group starts, join back), so by default it is checkpointed first: its
+    upstream runs once, and the lineage is cut.
     """
+    if materialize:
+        df = materialized(df)
     keys = [F.asc_nulls_first(c) for c in partition]
     indexed = global_index(df, [*keys, *order], name="_gidx")
     if not partition:
@@ -90,15 +102,19 @@ def dense_rank_within(
     partition: Sequence[str],
     order: Sequence[tuple[str, Column]],
     name: str = "rank",
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``name``: the dense rank of each row's ``order`` values inside its ``partition`` group.
 
     ``order`` pairs each column name with its sort expression. Equal values
     (NULLs equal to NULLs) share a rank, as SQL ``dense_rank`` does. Only the
-    distinct key combinations are ranked, then joined back.
+    distinct key combinations are ranked, then joined back; ``materialize``
+    checkpoints the input first (see :func:`row_number_within`).
     """
+    if materialize:
+        df = materialized(df)
     key_cols = [*partition, *[c for c, _ in order]]
     distinct = df.select(*key_cols).distinct()
-    ranked = row_number_within(distinct, partition, [e for _, e in order], name=name)
+    ranked = row_number_within(distinct, partition, [e for _, e in order], name=name, materialize=False)
     left, right = df.alias("l"), ranked.alias("r")
     return left.join(right, _null_safe_on(left, right, key_cols)).select("l.*", F.col(f"r.{name}"))
