@@ -63,21 +63,13 @@ def train_and_score(features: DataFrame, max_iter: int = 30, depth: int = 4, see
 
 
 def roc_auc(scored: DataFrame) -> float:
-    """Area under the ROC curve of ``p_research`` against ``label``, by rank sums (exact, with ties)."""
-    from pyspark.sql import Window
+    """Area under the ROC curve of ``p_research`` against ``label``.
 
-    ranked = scored.groupBy("p_research").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("label").alias("pos")
-    )
-    w = Window.orderBy("p_research").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = ranked.withColumn("below", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    stats = ranked.agg(
-        F.sum(F.col("pos") * (F.col("below") + (F.col("n") + 1) / 2)).alias("rank_sum"),
-        F.sum("pos").alias("P"),
-        F.sum("n").alias("N"),
-    ).first()
-    p, n = stats["P"] or 0, stats["N"] or 0
-    neg = n - p
-    if p == 0 or neg == 0:
-        return float("nan")
-    return float((stats["rank_sum"] - p * (p + 1) / 2) / (p * neg))
+    Spark ML's evaluator sorts the scores distributed; ``numBins=0`` keeps every
+    distinct score, so the area is exact, ties included.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    data = scored.select(F.col("p_research").alias("score"), F.col("label").cast("double").alias("y"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="y", metricName="areaUnderROC", numBins=0)
+    return float(evaluator.evaluate(data))

@@ -25,7 +25,6 @@ from fieldtally.operators import normalize, scoring
 from fieldtally.operators import observations as O
 from fieldtally.schemas import OBSERVATION_COLUMNS, TABLES
 from fieldtally.sinks.bucketed import KeyedTable
-from fieldtally.sinks.versioned import VersionedTable
 from fieldtally.sources import pages as P
 
 
@@ -139,17 +138,20 @@ def page_wins(t: DataFrame, b: DataFrame):
     )
 
 
+def never(t: DataFrame, b: DataFrame):
+    """Insert-only upserts: a stored row is never replaced."""
+    return F.lit(False)
+
+
 def stream_pages_ingest(
     spark: SparkSession, source: str, root: str, glob: str | None = None, max_files: int | None = None
 ) -> DataFrame | None:
     """Keep ``<root>/observations`` as the slim rows of every element of every parseable page."""
     observations = KeyedTable(spark, f"{root}/observations", ["obs_id"])
-    quarantine = VersionedTable(spark, f"{root}/quarantine")
+    quarantine = KeyedTable(spark, f"{root}/quarantine", ["page_id"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        bad = P.quarantined_pages(batch)
-        old_bad = quarantine.read()
-        quarantine.publish(bad if old_bad is None else old_bad.unionByName(bad).dropDuplicates(["page_id"]))
+        quarantine.upsert(P.quarantined_pages(batch), [F.desc("fetched_at")], never)
         elements = P.page_elements(batch)
         rows = normalize.normalize_slim(elements, keep=("page_id", "fetched_at", "position")).select(
             *PAGE_COLUMNS,
@@ -176,30 +178,37 @@ def stream_signup_logins(
     glob: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame | None:
-    """Insert each arriving sign-up into ``<root>/user_login``; a later address collision is rejected."""
-    directory = VersionedTable(spark, f"{root}/user_login")
-    rejects = VersionedTable(spark, f"{root}/user_login_rejects")
+    """Insert each arriving sign-up into ``<root>/user_login``; a later address collision is rejected.
+
+    Sign-ups only insert. Within a batch the earliest sign-up (then smallest id)
+    keeps a contested address; an address already in the directory wins over
+    the batch. Only the directory buckets of new ids are rewritten.
+    """
+    directory = KeyedTable(spark, f"{root}/user_login", ["user_id"])
+    rejects = KeyedTable(spark, f"{root}/user_login_rejects", ["user_id"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
         existing = directory.read()
         cand = D.signup_logins(batch, placeholder)
+        clash = None
         if existing is not None:
             cand = cand.join(existing.select("user_id"), "user_id", "left_anti")
-            held = existing.where(F.col("email") != F.lit(placeholder)).select(F.lower("email").alias("_ekey")).distinct()
-            keyed = cand.withColumn("_ekey", F.lower("email"))
+            keyed = cand.withColumn("_ekey", F.when(F.col("email") != F.lit(placeholder), F.lower("email")))
+            held = (
+                existing.where(F.col("email") != F.lit(placeholder))
+                .select(F.lower("email").alias("_ekey"))
+                .join(keyed.select("_ekey"), "_ekey", "left_semi")
+                .distinct()
+            )
             clash = keyed.join(held, "_ekey", "left_semi").drop("_ekey")
             cand = keyed.join(held, "_ekey", "left_anti").drop("_ekey")
-        else:
-            clash = None
         kept, rejected = D.split_email_collisions(cand, placeholder)
         if clash is not None:
             rejected = rejected.unionByName(clash.withColumn("reason", F.lit("duplicate_email")))
         stamp = F.current_timestamp()
         rows = kept.select("user_id", "email", "provider", stamp.alias("created_at"), stamp.alias("updated_at"))
-        directory.publish(rows if existing is None else existing.unionByName(rows))
-        old_rej = rejects.read()
-        rej = rejected.select("user_id", "email", "provider", "reason")
-        rejects.publish(rej if old_rej is None else old_rej.unionByName(rej).dropDuplicates(["user_id"]))
+        directory.upsert(rows, [F.desc("created_at")], never)
+        rejects.upsert(rejected.select("user_id", "email", "provider", "reason"), [F.asc("reason")], never)
 
     run_to_end(file_stream(spark, source, "signups", glob, max_files), handle, f"{root}/_checkpoints/signups")
     return directory.read()
