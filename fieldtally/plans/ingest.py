@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.operators import boards, filters, normalize, scoring
-from fieldtally.operators import observations as O
 from fieldtally.plans import common
 from fieldtally.plans.trip import daily_scores_from_run
 from fieldtally.session import new_workspace, prepare
