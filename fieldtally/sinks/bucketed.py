@@ -112,6 +112,33 @@ class KeyedTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _buckets_of(self, values: DataFrame, cols: Sequence[str]) -> list[int]:
+        """Bucket ids holding the given values (at most ``buckets`` integers reach the driver)."""
+        keyed = values.select(*cols).withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(self.buckets)).cast("int"))
+        return sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
+
+    def _sync_buckets(self) -> None:
+        m = self.manifest()
+        if m is not None:
+            self.buckets = int(m["buckets_total"])
+
+    def read_keys(self, keys: DataFrame) -> DataFrame | None:
+        """Stored rows whose key is in ``keys``, reading only the buckets of those keys.
+
+        Needs a table bucketed by its key.
+        """
+        if self.bucket_by != self.key:
+            raise ValueError("read_keys needs a table bucketed by its key")
+        self._sync_buckets()
+        part = self.read(self._buckets_of(keys, self.key))
+        return None if part is None else part.join(keys.select(*self.key).distinct(), self.key, "left_semi")
+
+    def read_groups(self, groups: DataFrame) -> DataFrame | None:
+        """Stored rows of the given ``bucket_by`` groups, reading only their buckets."""
+        self._sync_buckets()
+        part = self.read(self._buckets_of(groups, self.bucket_by))
+        return None if part is None else part.join(groups.select(*self.bucket_by).distinct(), self.bucket_by, "left_semi")
+
     # ------------------------------------------------------------ writes
 
     def upsert(

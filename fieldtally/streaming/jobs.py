@@ -98,28 +98,35 @@ def stream_incremental_scoring(
 ) -> DataFrame | None:
     """Keep the run's stored scores equal to scoring the current observations, batch by batch.
 
-    After each batch the observers whose records arrived (and the observers who
-    held those ids before) are rescored from the updated table; the other
-    observers' rows are kept. Scores depend only on one observer's records, so
-    this equals a full rescore.
+    Three keyed tables are kept: the observations by id, the same rows bucketed
+    by observer, and the run's scores bucketed by observer. A batch touches the
+    observers whose records arrived and the observers who held those ids
+    before; only their buckets are read and rewritten, and only they are
+    rescored. A score depends on one observer's records alone, so this equals a
+    full rescore, including a first-of-taxon bonus that moves to a late record.
     """
     observations = KeyedTable(spark, f"{root}/observations", ["obs_id"])
-    # Scores are placed in buckets by observer, so rescoring some observers rewrites only their buckets.
+    by_observer = KeyedTable(spark, f"{root}/observations_by_observer", ["obs_id"], bucket_by=["user_login"])
     scores = KeyedTable(spark, f"{root}/run_scores", ["obs_id"], bucket_by=["user_login"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        ids = O.slim_versions(batch).select("obs_id").distinct()
+        before = observations.read_keys(ids)
+        upsert_feed_batch(observations, batch)
+        after = observations.read_keys(ids)
+        logins = after.select("user_login")
+        if before is not None:
+            logins = logins.unionByName(before.select("user_login"))
+        affected = logins.where(F.col("user_login").isNotNull()).distinct()
+        kept = by_observer.read_groups(affected)
+        rows = after.join(affected, "user_login", "left_semi")
+        if kept is not None:
+            rows = kept.join(ids, "obs_id", "left_anti").unionByName(rows)
+        by_observer.replace_groups(affected, rows)
         if run_id is None:
             return
-        before = observations.read()
-        reduced = O.slim_versions(batch).select("obs_id", "user_login")
-        affected = reduced.select("user_login")
-        if before is not None:
-            affected = affected.unionByName(before.join(reduced.select("obs_id"), "obs_id", "left_semi").select("user_login"))
-        affected = affected.where(F.col("user_login").isNotNull()).distinct()
-        upsert_feed_batch(observations, batch)
-        current = observations.read().select(*OBSERVATION_COLUMNS)
-        touched = current.join(affected, "user_login", "left_semi")
-        fresh = scoring.score_observations(scoring.eligible_observations(touched, bounds), run_id)
+        current = by_observer.read_groups(affected).select(*OBSERVATION_COLUMNS)
+        fresh = scoring.score_observations(scoring.eligible_observations(current, bounds), run_id)
         scores.replace_groups(affected, fresh)
 
     run_to_end(file_stream(spark, source, "obs_feed", glob, max_files), handle, f"{root}/_checkpoints/scoring")
