@@ -43,7 +43,16 @@ def _rows(df, cols):
     return normalized(df.select(*cols).collect())
 
 
-def test_feed_stream_resumes_and_equals_batch(spark, sf_dir):
+@pytest.fixture(params=["sf0.01", "odd"])
+def feed_dir(request):
+    root = os.environ.get("TEST_DATA_DIR")
+    if root is None:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(root, request.param)
+
+
+def test_feed_stream_resumes_and_equals_batch(spark, feed_dir):
+    sf_dir = feed_dir
     landing, paths = _landing(sf_dir, "obs_feed", 4, "fetched_at")
     root = tempfile.mkdtemp(prefix="stream-")
     _release(paths[:2])
@@ -56,7 +65,8 @@ def test_feed_stream_resumes_and_equals_batch(spark, sf_dir):
     assert _rows(again, OBSERVATION_COLUMNS) == _rows(batch, OBSERVATION_COLUMNS)
 
 
-def test_scoring_stream_moves_bonus_and_equals_batch(spark, sf_dir):
+def test_scoring_stream_moves_bonus_and_equals_batch(spark, feed_dir):
+    sf_dir = feed_dir
     landing, paths = _landing(sf_dir, "obs_feed", 3, "fetched_at")
     root = tempfile.mkdtemp(prefix="stream-")
     run = common.latest_run_id(spark, sf_dir)
