@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions import columns as X
-from fieldtally.operators.ranking import dense_rank_within, global_index
+from fieldtally.operators.ranking import dense_rank_within, global_index, row_number_within
 
 SUM_POINTS = "decimal(28,4)"
 
@@ -288,3 +288,63 @@ def unified_leaderboard(users: DataFrame, matches: DataFrame) -> DataFrame:
     return users.join(ranked, "user_id").select(
         "user_id", "email", "provider", X.round_to_int("points_sum").alias("total_score"), "rank"
     )
+
+
+# ---------------------------------------------------------------- engagement boards
+
+
+def observer_streaks(run_scores: DataFrame) -> DataFrame:
+    """Per observer: active UTC days and the longest run of consecutive active days.
+
+    Gaps and islands: the distinct (observer, day) pairs are numbered per
+    observer with the skew-safe numbering, and ``day - number`` is constant
+    along a run of consecutive days. Ties between equally long runs go to the
+    earliest one.
+    """
+    days = run_scores.where(F.col("observed_at").isNotNull()).select(
+        "user_login", X.utc_day("observed_at").alias("day")
+    ).distinct()
+    numbered = row_number_within(days, ["user_login"], [F.asc("day")], name="n")
+    islands = numbered.withColumn("island", F.date_sub("day", F.col("n").cast("int")))
+    runs = islands.groupBy("user_login", "island").agg(
+        F.count(F.lit(1)).alias("length"), F.min("day").alias("start"), F.max("day").alias("end")
+    )
+    best = runs.groupBy("user_login").agg(
+        F.sum("length").alias("active_days"),
+        F.min(F.struct((-F.col("length")).alias("neg"), F.col("start"), F.col("end"))).alias("b"),
+    )
+    return best.select(
+        "user_login",
+        F.col("active_days").cast("long"),
+        (-F.col("b.neg")).cast("long").alias("longest_streak"),
+        F.col("b.start").alias("streak_start"),
+        F.col("b.end").alias("streak_end"),
+    )
+
+
+def taxon_first_finders(eligible: DataFrame) -> DataFrame:
+    """Per identified taxon: who recorded it first (earliest time, then creation, then id) and how widely.
+
+    One aggregate per taxon, combined map-side, so a very common taxon is not one task.
+    """
+    first = F.min(
+        F.struct(
+            F.col("observed_at").isNull().alias("o_null"),
+            F.col("observed_at").alias("o"),
+            F.col("created_at").isNull().alias("c_null"),
+            F.col("created_at").alias("c"),
+            F.col("obs_id").alias("id"),
+            F.col("user_login").alias("login"),
+        )
+    )
+    per_taxon = eligible.where(F.col("taxon_id").isNotNull()).groupBy("taxon_id").agg(
+        first.alias("f"), F.count(F.lit(1)).alias("records"), F.count_distinct("user_login").alias("observers")
+    )
+    return per_taxon.select(
+        "taxon_id",
+        F.col("f.id").alias("first_obs_id"),
+        F.col("f.login").alias("first_login"),
+        F.col("f.o").alias("first_observed_at"),
+        "records",
+        "observers",
+    )

@@ -157,3 +157,13 @@ def approx_points_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
 
     runs = common.table(spark, folder, "score_runs").select(F.col("id").alias("run_id"))
     return run_point_quantiles(common.eligible(spark, folder), runs, accuracy)
+
+
+def observer_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Active days and the longest run of consecutive active days per observer in the latest run."""
+    return boards.observer_streaks(common.run_scores(spark, folder))
+
+
+def taxon_first_finders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per taxon among eligible observations: the first observer, with record and observer counts."""
+    return boards.taxon_first_finders(common.eligible(spark, folder))
