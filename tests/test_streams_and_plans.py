@@ -195,3 +195,34 @@ def test_fold_keeps_one_row_per_id(spark, odd_dir):
     obs = common.observations(spark, odd_dir)
     assert obs.count() == obs.select("obs_id").distinct().count()
     assert O.current_observations(common.table(spark, odd_dir, "obs_feed")).columns == OBSERVATION_COLUMNS
+
+
+def test_daily_observer_estimates_within_tolerance(spark, sf_dir):
+    from fieldtally.plans import scoring_sql
+
+    _, exact = duckdb_rows(sf_dir, scoring_sql.APPROX_DAILY_OBSERVERS_SQL)
+    want = {r[0]: r[1:] for r in exact}
+    got = {r["day_utc"]: (r["observers"], r["taxa"], r["obs_count"]) for r in insight.approx_daily_observers(spark, sf_dir).collect()}
+    assert set(got) == set(want)
+    for i in (0, 1):
+        close = sum(1 for d, v in want.items() if abs(got[d][i] - v[i]) <= 0.05 * v[i])
+        assert close >= 0.95 * len(want)
+        assert all(abs(got[d][i] - v[i]) <= 0.15 * v[i] for d, v in want.items())
+    assert all(got[d][2] == v[2] for d, v in want.items())
+
+
+def test_point_quantiles_within_rank_tolerance(spark, sf_dir):
+    totals = sorted(
+        float(r["total_points"]) for r in scoring.user_points(spark, sf_dir).collect()
+    )
+    n = len(totals)
+    rows = scoring.approx_points_quantiles(spark, sf_dir).collect()
+    runs = common.table(spark, sf_dir, "score_runs").count()
+    assert len(rows) == runs and all(r["logins"] == n for r in rows)
+
+    def rank_ok(v, q):
+        lo = sum(1 for t in totals if t < v)
+        hi = sum(1 for t in totals if t <= v)
+        return lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+    assert all(rank_ok(r["p50"], 0.5) and rank_ok(r["p90"], 0.9) for r in rows)
