@@ -17,13 +17,29 @@ from fieldtally.sources.tables import read_table
 DEFAULT_TRIP = "cloudforest-nov-2025"
 DEFAULT_PROJECT = "cloudforest-survey-2025"
 
+# Session setting naming a stored keyed observation table (as the ingest, sync
+# and stream jobs keep it). When set, jobs read it instead of folding the feed.
+OBSERVATIONS_TABLE = "spark.fieldtally.observationsTable"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(prepare(spark), folder, name)
 
 
 def observations(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyed observation table as upserting the whole feed leaves it."""
+    """The keyed observation table as upserting the whole feed leaves it.
+
+    With ``spark.fieldtally.observationsTable`` set to a stored keyed table, that
+    table is read (one scan, no shuffle); otherwise the feed is folded by id.
+    """
+    stored = spark.conf.get(OBSERVATIONS_TABLE, None)
+    if stored:
+        from fieldtally.schemas import OBSERVATION_COLUMNS
+        from fieldtally.sinks.bucketed import KeyedTable
+
+        kept = KeyedTable(prepare(spark), stored, ["obs_id"]).read()
+        if kept is not None:
+            return kept.select(*OBSERVATION_COLUMNS)
     return obs_ops.current_observations(table(spark, folder, "obs_feed"))
 
 

@@ -93,3 +93,18 @@ def test_replace_groups_rewrites_only_those_groups(spark):
     after = table.manifest()["buckets"]
     untouched = {b for b in before if b in after and after[b] == before[b]}
     assert untouched, "buckets of groups a and b that were not named keep their version"
+
+
+def test_jobs_read_a_stored_observation_table(spark, sf_dir):
+    from fieldtally.plans import common, feed, scoring
+
+    target = tempfile.mkdtemp(prefix="obs-") + "/observations"
+    stored = feed.current_observations(spark, sf_dir, target=target)
+    folded = sorted(tuple(r) for r in scoring.latest_run_leaders(spark, sf_dir).collect())
+    spark.conf.set(common.OBSERVATIONS_TABLE, target)
+    try:
+        assert "Window" not in common.observations(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+        assert common.observations(spark, sf_dir).count() == stored.count()
+        assert sorted(tuple(r) for r in scoring.latest_run_leaders(spark, sf_dir).collect()) == folded
+    finally:
+        spark.conf.unset(common.OBSERVATIONS_TABLE)
