@@ -15,8 +15,9 @@ The primitives here number rows in a total order instead:
    each range its global offset, broadcast back to the ranges.
 
 Ranks within a group subtract the group's first global index, found with an
-aggregate that combines map-side before it shuffles. Inputs are checkpointed to
-the shared folder before they are read several times.
+aggregate that combines map-side before it shuffles, and joined back on
+(range, group), so even the join spreads a hot group over many tasks. Inputs
+are checkpointed to the shared folder before they are read several times.
 """
 
 from __future__ import annotations
@@ -38,11 +39,14 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return cond
 
 
-def global_index(df: DataFrame, order: Sequence[Column], name: str = "_idx", partitions: int | None = None) -> DataFrame:
+def global_index(
+    df: DataFrame, order: Sequence[Column], name: str = "_idx", partitions: int | None = None, keep_range: bool = False
+) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique key) so the numbering
-    is repeatable across task retries.
+    is repeatable across task retries. ``keep_range`` keeps the range id
+    ``_pid`` of each row.
     """
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
@@ -60,11 +64,12 @@ def global_index(df: DataFrame, order: Sequence[Column], name: str = "_idx", par
         ).alias("_off"),
     )
     # One row per range partition: bounded by the partition count, safe to broadcast.
-    return (
+    out = (
         ranged.join(F.broadcast(offsets), "_pid")
         .withColumn(name, (F.col("_off") + F.col("_local") + 1).cast("long"))
-        .drop("_pid", "_local", "_off")
+        .drop("_local", "_off")
     )
+    return out if keep_range else out.drop("_pid")
 
 
 def materialized(df: DataFrame) -> DataFrame:
@@ -87,14 +92,21 @@ def row_number_within(
     if materialize:
         df = materialized(df)
     keys = [F.asc_nulls_first(c) for c in partition]
-    indexed = global_index(df, [*keys, *order], name="_gidx")
     if not partition:
-        return indexed.withColumnRenamed("_gidx", name)
-    starts = indexed.groupBy(*partition).agg(F.min("_gidx").alias("_gstart"))
-    joined = indexed.alias("l").join(starts.alias("r"), _null_safe_on(indexed.alias("l"), starts.alias("r"), partition))
-    return joined.select(
-        "l.*", (F.col("l._gidx") - F.col("r._gstart") + 1).cast("long").alias(name)
-    ).drop("_gidx")
+        return global_index(df, [*keys, *order], name=name)
+    indexed = global_index(df, [*keys, *order], name="_gidx", keep_range=True)
+    # Group starts per (range, group): a hot group spans many ranges, so joining
+    # on both keys spreads it over many tasks. The table has at most one row per
+    # group and range boundary.
+    per_range = indexed.groupBy("_pid", *partition).agg(F.min("_gidx").alias("_pmin"))
+    first = per_range.groupBy(*partition).agg(F.min("_pmin").alias("_gstart"))
+    starts = per_range.alias("a").join(first.alias("b"), _null_safe_on(per_range.alias("a"), first.alias("b"), partition))
+    starts = starts.select("a._pid", *[F.col(f"a.{c}").alias(c) for c in partition], "b._gstart")
+    left, right = indexed.alias("l"), starts.alias("r")
+    joined = left.join(right, _null_safe_on(left, right, ["_pid", *partition]))
+    return joined.select("l.*", (F.col("l._gidx") - F.col("r._gstart") + 1).cast("long").alias(name)).drop(
+        "_gidx", "_pid"
+    )
 
 
 def dense_rank_within(
