@@ -146,9 +146,12 @@ class KeyedTable:
         batch: DataFrame,
         batch_order: Sequence[Column],
         replace_when: Callable[[DataFrame, DataFrame], Column] | None = None,
+        keep: Sequence[str] = (),
     ) -> int | None:
         """Merge ``batch`` into the table; returns the new version, or None for an empty batch.
 
+        ``replace_when`` and ``keep`` are as in :func:`fieldtally.sinks.keyed.merge`.
+
         The batch is reduced to one row per key by ``batch_order``. Only the
         buckets that the batch touches are read, merged and rewritten; the
         touched bucket ids (at most ``buckets`` integers) are the only data
@@ -177,7 +180,7 @@ class KeyedTable:
                 return None
             n = len(touched)
             target = self.read(touched).withColumn(BUCKET, self.bucket_of()).repartition(n, BUCKET)
-            merged = merge(target, reduced.repartition(n, BUCKET), [BUCKET, *self.key], replace_when)
+            merged = merge(target, reduced.repartition(n, BUCKET), [BUCKET, *self.key], replace_when, keep)
             merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(out)
             held = {int(b): v for b, v in old["buckets"].items()}
         return self._commit(version, out, held, merged.drop(BUCKET).schema)

@@ -25,11 +25,14 @@ def merge(
     batch: DataFrame,
     key: Sequence[str],
     replace_when: Callable[[DataFrame, DataFrame], Column] | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The table after upserting ``batch`` (already one row per key) into ``target``.
 
     ``replace_when(t, b)`` decides, for a key present on both sides, whether the
-    batch row wins; by default it always does (the last write wins).
+    batch row wins; by default it always does (the last write wins). Columns in
+    ``keep`` are only set when a key is inserted: an existing row keeps its value
+    (a creation time, for example).
     """
     if target is None:
         return batch
@@ -51,6 +54,8 @@ def merge(
     for c in target.columns:
         if c in key:
             out.append(F.coalesce(F.col(f"t.{c}"), F.col(f"b.{c}")).alias(c))
+        elif c in batch_cols and c in keep:
+            out.append(F.when(in_target, F.col(f"t.{c}")).otherwise(F.col(f"b.{c}")).alias(c))
         elif c in batch_cols:
             out.append(F.when(wins, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
         else:

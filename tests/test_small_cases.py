@@ -260,3 +260,18 @@ def test_scope_rules(spark):
         g1_observations(spark), None, filters.Scope(mode="trip", south=9.7, north=10.0, west=-84.2, east=-83.5)
     )
     assert 10 not in {r["obs_id"] for r in box.collect()}
+
+
+def test_login_upsert_keeps_creation_time(spark):
+    # Made-up directory rows and batch.
+    t0, t1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    signups = spark.createDataFrame(
+        [("u1", "a@x.org", "{}", t0)], "id string, email string, raw_user_meta_data string, created_at timestamp"
+    )
+    directory, _ = D.backfill_login_directory(signups, now=t0)
+    batch = spark.createDataFrame(
+        [("u1", "b@x.org", "google", 1), ("u2", "c@x.org", None, 2)], "user_id string, email string, provider string, seq long"
+    )
+    merged, _ = D.upsert_login_rows(directory, batch, now=t1)
+    got = {r["user_id"]: (r["email"], r["provider"], r["created_at"], r["updated_at"]) for r in merged.collect()}
+    assert got == {"u1": ("b@x.org", "google", t0, t1), "u2": ("c@x.org", "email", t1, t1)}
