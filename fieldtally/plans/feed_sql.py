@@ -33,21 +33,28 @@ SLIM_SELECT = f"""
     quality_grade,
     {instant_ms('created_at')} AS created_at"""
 
-# The keyed observation table: per id the version landed last, then newest updated_at
-# (then present values of the other columns, so that tied versions resolve the same way).
-CURRENT_OBSERVATIONS_CTE = f"""
-current_observations AS (
-  SELECT obs_id, user_id, user_login, taxon_id, observed_at, created_at, updated_at, latitude, longitude, quality_grade
-  FROM (
-    SELECT {SLIM_SELECT},
-      fetched_at AS _f
-    FROM obs_feed
-  ) QUALIFY row_number() OVER (PARTITION BY obs_id ORDER BY _f DESC, updated_at DESC NULLS LAST,
+LANDING_ORDER = """_f DESC, updated_at DESC NULLS LAST,
       created_at DESC NULLS LAST, observed_at DESC NULLS LAST, taxon_id DESC NULLS LAST, user_id DESC NULLS LAST,
       user_login DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST,
-      quality_grade DESC NULLS LAST) = 1
+      quality_grade DESC NULLS LAST"""
+
+OBSERVATION_COLUMNS = "obs_id, user_id, user_login, taxon_id, observed_at, created_at, updated_at, latitude, longitude, quality_grade"
+
+
+def fold_cte(name: str, source: str) -> str:
+    """Per id the version landed last, then newest updated_at (then present values of the
+    other columns, so that tied versions resolve the same way), over feed rows ``source``."""
+    return f"""
+{name} AS (
+  SELECT {OBSERVATION_COLUMNS}
+  FROM (SELECT {SLIM_SELECT}, fetched_at AS _f FROM {source})
+  QUALIFY row_number() OVER (PARTITION BY obs_id ORDER BY {LANDING_ORDER}) = 1
 )"""
 
+
+# The keyed observation table over the whole feed.
+CURRENT_OBSERVATIONS_CTE = fold_cte("current_observations", "obs_feed")
+
 CURRENT_OBSERVATIONS_SQL = f"WITH {CURRENT_OBSERVATIONS_CTE} SELECT * FROM current_observations"
 
 NORMALIZE_SLIM_SQL = f"""
@@ -208,3 +215,66 @@ TABLE_COUNTS_SQL = " UNION ALL ".join(
         "signups",
     )
 )
+
+
+def _valid(col: str) -> str:
+    return f"({col} IS NULL OR {instant(col)} IS NOT NULL)"
+
+
+# Target: the fold of the rows landed before the midpoint of the landing times;
+# batch: valid rows landed at or after it, updated at or after the target's mark
+# minus 30 seconds, one per id; the batch replaces target rows.
+SYNC_FEED_INCREMENTAL_SQL = f"""
+WITH span AS (SELECT min(fetched_at) AS lo, max(fetched_at) AS hi FROM obs_feed),
+cut AS (SELECT lo + (hi - lo) / 2 AS t FROM span),
+before_rows AS (SELECT f.* FROM obs_feed f, cut WHERE f.fetched_at < cut.t),
+after_rows AS (SELECT f.* FROM obs_feed f, cut WHERE f.fetched_at >= cut.t),
+{fold_cte("target", "before_rows").strip()},
+mark AS (SELECT max(updated_at) - INTERVAL 30 SECOND AS m FROM target),
+batch AS (
+  SELECT {OBSERVATION_COLUMNS} FROM (
+    SELECT {SLIM_SELECT}, fetched_at AS _f FROM after_rows
+    WHERE {_valid('created_at')} AND {_valid('updated_at')}
+  ) b, mark
+  WHERE mark.m IS NULL OR b.updated_at >= mark.m
+  QUALIFY row_number() OVER (PARTITION BY obs_id ORDER BY {LANDING_ORDER}) = 1
+)
+SELECT * FROM batch
+UNION ALL
+SELECT * FROM target WHERE obs_id NOT IN (SELECT obs_id FROM batch)
+"""
+
+
+def _page_field(path: str) -> str:
+    return f"json_extract_string(r, '$.{path}')"
+
+
+# Slim rows of every element of every parseable page; the later page (then the
+# greater page id, then the later position) wins per id.
+STREAM_PAGES_INGEST_SQL = f"""
+WITH parsed AS (SELECT page_id, fetched_at, CAST(body AS JSON) AS j FROM obs_pages WHERE json_valid(body)),
+el AS (
+  SELECT page_id, fetched_at, unnest(range(CAST(json_array_length(j, '$.results') AS BIGINT))) AS position, j
+  FROM parsed WHERE json_type(j, '$.results') = 'ARRAY'
+),
+rec AS (SELECT page_id, fetched_at, position, json_extract(j, '$.results[' || position || ']') AS r FROM el),
+slim AS (
+  SELECT
+    CAST(json_extract(r, '$.id') AS BIGINT) AS obs_id,
+    CAST(json_extract(r, '$.user.id') AS BIGINT) AS user_id,
+    {_page_field('user.login')} AS user_login,
+    CAST(json_extract(r, '$.taxon.id') AS BIGINT) AS taxon_id,
+    coalesce(CAST({local_date(_page_field('observed_on_details.date'))} AS TIMESTAMP),
+             {instant(_page_field('time_observed_at'))}) AS observed_at,
+    {instant_ms(_page_field('updated_at'))} AS updated_at,
+    coalesce(CAST(json_extract(r, '$.geojson.coordinates[1]') AS DOUBLE), CAST(json_extract(r, '$.latitude') AS DOUBLE)) AS latitude,
+    coalesce(CAST(json_extract(r, '$.geojson.coordinates[0]') AS DOUBLE), CAST(json_extract(r, '$.longitude') AS DOUBLE)) AS longitude,
+    {_page_field('quality_grade')} AS quality_grade,
+    {instant_ms(_page_field('created_at'))} AS created_at,
+    fetched_at, page_id, position
+  FROM rec
+)
+SELECT obs_id, user_id, user_login, taxon_id, observed_at, updated_at, latitude, longitude, quality_grade, created_at
+FROM slim
+QUALIFY row_number() OVER (PARTITION BY obs_id ORDER BY fetched_at DESC, page_id DESC, position DESC) = 1
+"""
