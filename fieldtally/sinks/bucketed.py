@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -173,15 +174,20 @@ class KeyedTable:
                 return None
             held = {}
         else:
-            per_bucket = reduced.groupBy(BUCKET).count().collect()
-            touched = sorted(r[0] for r in per_bucket)
-            self.last_written = sum(r["count"] for r in per_bucket)
-            if not touched:
-                return None
-            n = len(touched)
-            target = self.read(touched).withColumn(BUCKET, self.bucket_of()).repartition(n, BUCKET)
-            merged = merge(target, reduced.repartition(n, BUCKET), [BUCKET, *self.key], replace_when, keep)
-            merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(out)
+            # The batch is used twice (touched buckets, then the merge): keep it for the second use.
+            reduced = reduced.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                per_bucket = reduced.groupBy(BUCKET).count().collect()
+                touched = sorted(r[0] for r in per_bucket)
+                self.last_written = sum(r["count"] for r in per_bucket)
+                if not touched:
+                    return None
+                n = len(touched)
+                target = self.read(touched).withColumn(BUCKET, self.bucket_of()).repartition(n, BUCKET)
+                merged = merge(target, reduced.repartition(n, BUCKET), [BUCKET, *self.key], replace_when, keep)
+                merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(out)
+            finally:
+                reduced.unpersist()
             held = {int(b): v for b, v in old["buckets"].items()}
         return self._commit(version, out, held, merged.drop(BUCKET).schema)
 
