@@ -190,7 +190,7 @@ def leaderboard_trip(
     return both.select(*cols, F.col("rank").alias("student_rank"), "is_adult")
 
 
-def _ordered_labels(rows: DataFrame) -> Column:
+def _ordered_labels() -> Column:
     """Labels sorted by points descending (NULLs first), then name ascending (NULLs last)."""
     item = F.struct(
         F.col("points").isNotNull().alias("k1"),
@@ -204,12 +204,12 @@ def _ordered_labels(rows: DataFrame) -> Column:
 
 def adult_footnotes_day(board: DataFrame) -> DataFrame:
     """Per date with adults, their ordered labels. The list is the output row itself."""
-    return board.where(F.col("is_adult")).groupBy("score_date").agg(_ordered_labels(board).alias("adult_notes"))
+    return board.where(F.col("is_adult")).groupBy("score_date").agg(_ordered_labels().alias("adult_notes"))
 
 
 def adult_footnotes_trip(board: DataFrame) -> DataFrame:
     """One row: the ordered adult labels of the trip board, NULL when there are none."""
-    notes = board.where(F.col("is_adult")).agg(_ordered_labels(board).alias("notes"))
+    notes = board.where(F.col("is_adult")).agg(_ordered_labels().alias("notes"))
     return notes.select(F.when(F.size("notes") > 0, F.col("notes")).alias("adult_notes"))
 
 
