@@ -55,9 +55,13 @@ def date_at_utc_midnight(text) -> Column:
     return F.to_timestamp(to_local_date(text))
 
 
-def observed_instant(details_date, time_observed_at) -> Column:
-    """The stored ``observed_at``: the calendar date at UTC midnight when present, else the exact time."""
-    return F.coalesce(date_at_utc_midnight(details_date), to_instant(time_observed_at))
+def observed_instant(details_date, time_observed_at, prefer_instant: bool = False) -> Column:
+    """The stored ``observed_at``: the calendar date at UTC midnight when present, else the exact time.
+
+    ``prefer_instant`` reverses the preference: the exact time when it parses, else the date.
+    """
+    day, exact = date_at_utc_midnight(details_date), to_instant(time_observed_at)
+    return F.coalesce(exact, day) if prefer_instant else F.coalesce(day, exact)
 
 
 def utc_day(ts) -> Column:

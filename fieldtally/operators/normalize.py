@@ -167,17 +167,23 @@ def wide_columns() -> dict[str, Column]:
     return cols
 
 
-def normalize_wide(records: DataFrame, with_observed_at: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+def normalize_wide(
+    records: DataFrame, with_observed_at: bool = False, keep: tuple[str, ...] = (), prefer_instant: bool = False
+) -> DataFrame:
     """The 31-column wide row of the main ingest, one per input record.
 
     ``with_observed_at`` appends the stored ``observed_at`` that scoring reads
-    (calendar date first, as the incremental sync stores it).
+    (calendar date first, as the incremental sync stores it; ``prefer_instant``
+    takes the exact time first instead).
     """
     cols = wide_columns()
     out = [cols[c].alias(c) for c in WIDE_COLUMNS if c != "raw_json"]
     out.append(raw_payload(records).alias("raw_json"))
     if with_observed_at:
-        out.append(cols["observed_at"].alias("observed_at"))
+        observed = X.observed_instant(
+            F.col("observed_on_details.date"), F.col("time_observed_at"), prefer_instant=prefer_instant
+        )
+        out.append(observed.alias("observed_at"))
     return records.select(*out, *[F.col(k) for k in keep])
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions import columns as X
+from fieldtally.operators import filters
 from fieldtally.operators.ranking import row_number_within
 from fieldtally.schemas import POINTS
 
@@ -47,24 +48,10 @@ class Bounds:
         return cls(r["d1"], r["d2"], num(r["swlat"]), num(r["swlng"]), num(r["nelat"]), num(r["nelng"]))
 
     def date_predicates(self, day: Column) -> list[Column]:
-        out = []
-        if self.d1 is not None:
-            out.append(day >= F.lit(self.d1))
-        if self.d2 is not None:
-            out.append(day <= F.lit(self.d2))
-        return out
+        return filters.date_predicates(day, self.d1, self.d2)
 
     def box_predicates(self, lat: Column, lng: Column) -> list[Column]:
-        out = []
-        if self.south is not None:
-            out.append(lat >= F.lit(self.south))
-        if self.north is not None:
-            out.append(lat <= F.lit(self.north))
-        if self.west is not None:
-            out.append(lng >= F.lit(self.west))
-        if self.east is not None:
-            out.append(lng <= F.lit(self.east))
-        return out
+        return filters.box_predicates(lat, lng, self.south, self.west, self.north, self.east)
 
 
 def apply_all(df: DataFrame, predicates: list[Column]) -> DataFrame:
