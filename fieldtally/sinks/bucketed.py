@@ -29,6 +29,8 @@ from fieldtally.sinks.versioned import _fs, list_dirs, path_exists
 
 BUCKET = "key_bucket"
 _MANIFESTS = "_manifests"
+# Tasks (and files) per bucket when rewriting whole groups, which may be skewed.
+WRITE_SPLIT = 16
 
 
 def _list_files(spark: SparkSession, path: str) -> list[str]:
@@ -230,7 +232,10 @@ class KeyedTable:
             )
             fresh = kept.unionByName(fresh, allowMissingColumns=True)
         counter = Observation(f"rows-{version}")
-        fresh = fresh.repartition(len(touched), BUCKET).observe(counter, F.count(F.lit(1)).alias("n"))
+        # Groups can be very uneven (one observer may hold a large share of the rows), so each
+        # bucket is written by up to WRITE_SPLIT tasks, split by a hash of the row key.
+        salt = F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(WRITE_SPLIT))
+        fresh = fresh.repartition(len(touched) * WRITE_SPLIT, BUCKET, salt).observe(counter, F.count(F.lit(1)).alias("n"))
         fresh.write.mode("errorifexists").partitionBy(BUCKET).parquet(out)
         self.last_written = int(counter.get.get("n", 0) or 0)
         held = {} if old is None else {int(b): v for b, v in old["buckets"].items()}
