@@ -40,6 +40,13 @@ def file_stream(
     return reader.parquet(source)
 
 
+def _empty(spark: SparkSession, schema_or_frame):
+    """A typed empty frame, for a stream whose source had no rows."""
+    if isinstance(schema_or_frame, DataFrame):
+        return schema_or_frame.where(F.lit(False))
+    return spark.createDataFrame([], schema_or_frame)
+
+
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now, in as many micro-batches as the source needs, then stop."""
     query = (
@@ -79,9 +86,12 @@ def stream_feed_sync(
     def handle(batch: DataFrame, epoch: int) -> None:
         upsert_feed_batch(observations, batch)
 
-    run_to_end(file_stream(spark, source, "obs_feed", glob, max_files), handle, f"{root}/_checkpoints/feed_sync")
+    stream = file_stream(spark, source, "obs_feed", glob, max_files)
+    run_to_end(stream, handle, f"{root}/_checkpoints/feed_sync")
     table = observations.read()
-    return table.select(*OBSERVATION_COLUMNS) if table is not None else None
+    if table is None:
+        return _empty(spark, O.current_observations(_empty(spark, TABLES["obs_feed"])))
+    return table.select(*OBSERVATION_COLUMNS)
 
 
 # ---------------------------------------------------------------- incremental rescoring
@@ -130,7 +140,11 @@ def stream_incremental_scoring(
         scores.replace_groups(affected, fresh)
 
     run_to_end(file_stream(spark, source, "obs_feed", glob, max_files), handle, f"{root}/_checkpoints/scoring")
-    return scores.read()
+    stored = scores.read()
+    if stored is None:
+        empty_obs = O.current_observations(_empty(spark, TABLES["obs_feed"]))
+        return scoring.empty_scores(scoring.eligible_observations(empty_obs, bounds))
+    return stored
 
 
 # ---------------------------------------------------------------- page ingest
@@ -171,7 +185,9 @@ def stream_pages_ingest(
 
     run_to_end(file_stream(spark, source, "obs_pages", glob, max_files), handle, f"{root}/_checkpoints/pages")
     table = observations.read()
-    return table.select(*PAGE_COLUMNS) if table is not None else None
+    if table is None:
+        return normalize.normalize_slim(P.page_elements(_empty(spark, TABLES["obs_pages"]))).select(*PAGE_COLUMNS)
+    return table.select(*PAGE_COLUMNS)
 
 
 # ---------------------------------------------------------------- sign-up logins
@@ -218,4 +234,8 @@ def stream_signup_logins(
         rejects.upsert(rejected.select("user_id", "email", "provider", "reason"), [F.asc("reason")], never)
 
     run_to_end(file_stream(spark, source, "signups", glob, max_files), handle, f"{root}/_checkpoints/signups")
-    return directory.read()
+    stored = directory.read()
+    if stored is None:
+        rows, _ = D.backfill_login_directory(_empty(spark, TABLES["signups"]), placeholder)
+        return rows
+    return stored

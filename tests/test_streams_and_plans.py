@@ -226,3 +226,18 @@ def test_point_quantiles_within_rank_tolerance(spark, sf_dir):
         return lo - 0.01 * n <= q * n <= hi + 0.01 * n
 
     assert all(rank_ok(r["p50"], 0.5) and rank_ok(r["p90"], 0.9) for r in rows)
+
+
+def test_streams_over_an_empty_landing_folder_return_typed_empty_tables(spark):
+    from fieldtally.operators.scoring import Bounds
+
+    landing = tempfile.mkdtemp(prefix="landing-empty-")
+    bounds = Bounds()
+    outs = [
+        jobs.stream_feed_sync(spark, landing, tempfile.mkdtemp(prefix="s-"), glob="*.parquet"),
+        jobs.stream_incremental_scoring(spark, landing, tempfile.mkdtemp(prefix="s-"), bounds, "r", glob="*.parquet"),
+        jobs.stream_pages_ingest(spark, landing, tempfile.mkdtemp(prefix="s-"), glob="*.parquet"),
+        jobs.stream_signup_logins(spark, landing, tempfile.mkdtemp(prefix="s-"), glob="*.parquet"),
+    ]
+    assert all(o is not None and o.count() == 0 for o in outs)
+    assert outs[0].columns == OBSERVATION_COLUMNS
