@@ -172,9 +172,7 @@ class KeyedTable:
             merged = reduced.repartition(self.buckets, BUCKET).observe(counter, F.count(F.lit(1)).alias("n"))
             merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(out)
             self.last_written = int(counter.get.get("n", 0) or 0)
-            if self.last_written == 0:
-                return None
-            held = {}
+            held = {}  # an empty first batch still creates the (empty) table
         else:
             # The batch is used twice (touched buckets, then the merge): keep it for the second use.
             reduced = reduced.persist(StorageLevel.MEMORY_AND_DISK)

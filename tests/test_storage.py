@@ -108,3 +108,12 @@ def test_jobs_read_a_stored_observation_table(spark, sf_dir):
         assert sorted(tuple(r) for r in scoring.latest_run_leaders(spark, sf_dir).collect()) == folded
     finally:
         spark.conf.unset(common.OBSERVATIONS_TABLE)
+
+
+def test_empty_first_upsert_creates_an_empty_table(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-") + "/t", ["id"], buckets=4)
+    empty = spark.createDataFrame([], ROW)
+    assert table.upsert(empty, [F.desc("t")]) == 1
+    assert table.read().count() == 0 and table.read().columns == ["id", "v", "t"]
+    table.upsert(spark.createDataFrame([(1, "a", None)], ROW), [F.desc("t")])
+    assert _rows(table.read()) == [(1, "a")]
