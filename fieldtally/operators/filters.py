@@ -85,6 +85,25 @@ def date_predicates(day: Column, d1, d2) -> list[Column]:
     return out
 
 
+def _utc_midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+
+
+def instant_date_predicates(ts: Column, d1, d2) -> list[Column]:
+    """Inclusive UTC-day bounds on an instant, as plain comparisons of the column.
+
+    ``utc_day(ts) >= d1`` is ``ts >= d1 00:00 UTC`` and ``utc_day(ts) <= d2`` is
+    ``ts < (d2 + 1 day) 00:00 UTC``; written this way the bounds can reach a
+    Parquet scan of a stored table.
+    """
+    out = []
+    if d1 is not None:
+        out.append(ts >= F.lit(_utc_midnight(d1)))
+    if d2 is not None:
+        out.append(ts < F.lit(_utc_midnight(d2 + dt.timedelta(days=1))))
+    return out
+
+
 def box_predicates(lat: Column, lng: Column, south=None, west=None, north=None, east=None) -> list[Column]:
     out = []
     if south is not None:
@@ -105,7 +124,7 @@ def _apply(df: DataFrame, preds: list[Column]) -> DataFrame:
 
 
 def filter_date_window(obs: DataFrame, d1=None, d2=None, ts_col: str = "observed_at") -> DataFrame:
-    return _apply(obs, date_predicates(X.utc_day(ts_col), d1, d2))
+    return _apply(obs, instant_date_predicates(F.col(ts_col), d1, d2))
 
 
 def filter_bbox(obs: DataFrame, south=None, west=None, north=None, east=None) -> DataFrame:

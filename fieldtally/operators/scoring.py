@@ -47,8 +47,9 @@ class Bounds:
 
         return cls(r["d1"], r["d2"], num(r["swlat"]), num(r["swlng"]), num(r["nelat"]), num(r["nelng"]))
 
-    def date_predicates(self, day: Column) -> list[Column]:
-        return filters.date_predicates(day, self.d1, self.d2)
+    def date_predicates(self, ts: Column) -> list[Column]:
+        """Inclusive UTC-day bounds on an instant column (pushable comparisons)."""
+        return filters.instant_date_predicates(ts, self.d1, self.d2)
 
     def box_predicates(self, lat: Column, lng: Column) -> list[Column]:
         return filters.box_predicates(lat, lng, self.south, self.west, self.north, self.east)
@@ -113,7 +114,7 @@ def eligible_observations(obs: DataFrame, bounds: Bounds) -> DataFrame:
     a bound that exists. Boxes do not wrap at the antimeridian.
     """
     kept = obs.where(F.col("user_login").isNotNull())
-    kept = apply_all(kept, bounds.date_predicates(X.utc_day("observed_at")))
+    kept = apply_all(kept, bounds.date_predicates(F.col("observed_at")))
     kept = apply_all(kept, bounds.box_predicates(F.col("latitude"), F.col("longitude")))
     return kept.select(*ELIGIBLE_COLUMNS)
 

@@ -117,3 +117,20 @@ def test_empty_first_upsert_creates_an_empty_table(spark):
     assert table.read().count() == 0 and table.read().columns == ["id", "v", "t"]
     table.upsert(spark.createDataFrame([(1, "a", None)], ROW), [F.desc("t")])
     assert _rows(table.read()) == [(1, "a")]
+
+
+def test_eligibility_bounds_reach_the_scan_of_a_stored_table(spark, sf_dir):
+    from fieldtally.plans import common, feed
+
+    target = tempfile.mkdtemp(prefix="obs-") + "/observations"
+    feed.current_observations(spark, sf_dir, target=target)
+    spark.conf.set(common.OBSERVATIONS_TABLE, target)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = common.eligible(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(common.OBSERVATIONS_TABLE)
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan[plan.index("PushedFilters"):].split("]", 1)[0]
+    assert "GreaterThanOrEqual(observed_at" in pushed and "LessThan(observed_at" in pushed
+    assert "GreaterThanOrEqual(latitude" in pushed and "IsNotNull(user_login)" in pushed
