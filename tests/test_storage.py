@@ -134,3 +134,38 @@ def test_eligibility_bounds_reach_the_scan_of_a_stored_table(spark, sf_dir):
     pushed = plan[plan.index("PushedFilters"):].split("]", 1)[0]
     assert "GreaterThanOrEqual(observed_at" in pushed and "LessThan(observed_at" in pushed
     assert "GreaterThanOrEqual(latitude" in pushed and "IsNotNull(user_login)" in pushed
+
+
+def test_audit_reports_made_up_defects(spark, sf_dir):
+    import os
+    import shutil
+
+    from fieldtally.plans import insight, insight_sql
+    from tests.conftest import assert_same_rows
+
+    folder = tempfile.mkdtemp(prefix="dirty-")
+    rewritten = {"roster.parquet", "trip_windows.parquet", "score_runs.parquet"}
+    for name in os.listdir(sf_dir):
+        if name.endswith(".parquet") and name not in rewritten:
+            shutil.copy(os.path.join(sf_dir, name), os.path.join(folder, name))
+    # Made-up defects: a repeated roster id, a repeated trip key with a missing date, a repeated run id.
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    def dirty(name, change=None):
+        t = pq.read_table(os.path.join(sf_dir, f"{name}.parquet"))
+        extra = t.slice(0, 1)
+        if change is not None:
+            extra = extra.set_column(extra.schema.get_field_index(change), change, pa.nulls(1, extra.schema.field(change).type))
+        pq.write_table(pa.concat_tables([t, extra]), os.path.join(folder, f"{name}.parquet"))
+
+    dirty("roster")
+    dirty("trip_windows", "end_date")
+    dirty("score_runs")
+    audit = insight.integrity_audit(spark, folder)
+    found = {(r["check"], r["table"], r["column"]): r["n_rows"] for r in audit.collect()}
+    assert found[("duplicate_key", "roster", "id")] == 2
+    assert found[("duplicate_key", "trip_windows", "trip_key")] == 2
+    assert found[("not_null", "trip_windows", "end_date")] == 1
+    assert found[("duplicate_key", "score_runs", "id")] == 2
+    assert_same_rows(audit, folder, insight_sql.INTEGRITY_AUDIT_SQL)
