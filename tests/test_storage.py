@@ -169,3 +169,43 @@ def test_audit_reports_made_up_defects(spark, sf_dir):
     assert found[("not_null", "trip_windows", "end_date")] == 1
     assert found[("duplicate_key", "score_runs", "id")] == 2
     assert_same_rows(audit, folder, insight_sql.INTEGRITY_AUDIT_SQL)
+
+
+def test_page_ingest_modes_select_their_scope_and_are_idempotent(spark, sf_dir):
+    from fieldtally.operators import filters
+    from fieldtally.plans import common, ingest
+
+    pages = common.table(spark, sf_dir, "obs_pages")
+    wide = ingest.wide_rows_from_pages(pages)
+    target = tempfile.mkdtemp(prefix="ingest-") + "/wide"
+    user = ingest.ingest_user_observations(spark, sf_dir, target=target)
+    logins = {r[0] for r in user.select("user_login").distinct().collect()}
+    assert logins == {ingest.DEFAULT_OBSERVER}
+    assert user.count() == wide.where(F.col("user_login") == ingest.DEFAULT_OBSERVER).select("obs_id").distinct().count()
+    again = ingest.ingest_user_observations(spark, sf_dir, target=target)
+    assert sorted(tuple(r) for r in again.drop("raw_json").collect()) == sorted(tuple(r) for r in user.drop("raw_json").collect())
+
+    members = common.table(spark, sf_dir, "project_members")
+    project = ingest.ingest_project_observations(spark, sf_dir)
+    ids = filters.project_ids(members, common.DEFAULT_PROJECT)
+    assert project.join(ids, "obs_id", "left_anti").count() == 0
+
+    b = common.bounds(spark, sf_dir)
+    trip = ingest.ingest_trip_observations(spark, sf_dir)
+    outside = trip.where(
+        (F.col("latitude") < b.south) | (F.col("latitude") > b.north)
+        | (F.col("longitude") < b.west) | (F.col("longitude") > b.east)
+        | (F.to_date("observed_at") < F.lit(b.d1)) | (F.to_date("observed_at") > F.lit(b.d2))
+        | F.col("latitude").isNull() | F.col("observed_at").isNull()
+    )
+    assert trip.count() > 0 and outside.count() == 0
+
+
+def test_slim_rows_over_wide_rows_keep_the_wide_columns(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-") + "/t", ["obs_id"], buckets=4)
+    wide = spark.createDataFrame([(1, "ana", "Tevuia", 10)], "obs_id long, user_login string, taxon_kingdom string, taxon_id long")
+    table.upsert(wide, [F.asc("obs_id")])
+    slim = spark.createDataFrame([(1, "ana", None)], "obs_id long, user_login string, taxon_id long")
+    table.upsert(slim, [F.asc("obs_id")])
+    row = table.read().collect()[0]
+    assert (row["taxon_kingdom"], row["taxon_id"]) == ("Tevuia", None)
