@@ -209,3 +209,47 @@ def test_slim_rows_over_wide_rows_keep_the_wide_columns(spark):
     table.upsert(slim, [F.asc("obs_id")])
     row = table.read().collect()[0]
     assert (row["taxon_kingdom"], row["taxon_id"]) == ("Tevuia", None)
+
+
+def test_incremental_sync_overlap_is_inclusive(spark):
+    from fieldtally.operators import observations as O
+    from fieldtally.plans import feed
+    from fieldtally.schemas import OBS_FEED
+
+    # Made-up feed rows around a high-water mark of 12:00:00.
+    def rec(i, updated):
+        base = {f.name: None for f in OBS_FEED.fields}
+        base.update(id=i, updated_at=updated, created_at=updated, user={"id": i, "login": f"u{i}"},
+                    fetched_at=dt.datetime(2025, 11, 20, 13, 0, tzinfo=dt.timezone.utc))
+        return base
+
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="sync-") + "/obs", ["obs_id"], buckets=4)
+    table.upsert(O.slim_versions(spark.createDataFrame([rec(100, "2025-11-20T12:00:00Z")], OBS_FEED)), O.landing_order())
+    batch = spark.createDataFrame(
+        [rec(1, "2025-11-20T11:59:29Z"), rec(2, "2025-11-20T11:59:30Z"), rec(3, "2025-11-20T12:00:05Z")], OBS_FEED
+    )
+    report = feed.incremental_sync(table, batch)
+    assert sorted(r["obs_id"] for r in table.read().collect()) == [2, 3, 100]
+    assert report["rows_written"] == 2
+    assert report["high_water"] == dt.datetime(2025, 11, 20, 12, 0, 5)
+
+
+def test_scoring_with_an_empty_ledger_writes_nothing(spark, sf_dir):
+    import os
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    from fieldtally.plans import scoring as scoring_jobs
+
+    folder = tempfile.mkdtemp(prefix="no-runs-")
+    for name in os.listdir(sf_dir):
+        if name.endswith(".parquet") and name != "score_runs.parquet":
+            shutil.copy(os.path.join(sf_dir, name), os.path.join(folder, name))
+    runs = pq.read_table(os.path.join(sf_dir, "score_runs.parquet"))
+    pq.write_table(runs.slice(0, 0), os.path.join(folder, "score_runs.parquet"))
+    scores_path = tempfile.mkdtemp(prefix="scores-") + "/scores"
+    result = scoring_jobs.score_run_job(spark, folder, scores_path=scores_path)
+    assert result.run_id is None and result.written == 0 and result.rows.count() == 0
+    assert not os.path.exists(scores_path)
+    assert scoring_jobs.score_and_refresh(spark, folder).count() == 0
