@@ -69,13 +69,27 @@ def train_and_score(features: DataFrame, max_iter: int = 50, reg: float = 0.0) -
 
 
 def roc_auc(scored: DataFrame) -> float:
-    """Area under the ROC curve of ``p_research`` against ``label``.
+    """Area under the ROC curve of ``p_research`` against ``label``, exact with ties.
 
-    Spark ML's evaluator sorts the scores distributed; ``numBins=0`` keeps every
-    distinct score, so the area is exact, ties included.
+    Rank-sum form: rows get global positions in score order (range-partitioned,
+    see :mod:`fieldtally.operators.ranking`); rows tied on a score share the
+    average of their positions; the area is ``(R - P(P+1)/2) / (P N)`` with
+    ``R`` the positives' rank sum, ``P`` positives and ``N`` negatives.
     """
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from fieldtally.operators.ranking import global_index
 
-    data = scored.select(F.col("p_research").alias("score"), F.col("label").cast("double").alias("y"))
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="y", metricName="areaUnderROC", numBins=0)
-    return float(evaluator.evaluate(data))
+    rows = scored.select("obs_id", "p_research", F.col("label").cast("boolean").alias("label"))
+    ranked = global_index(rows, [F.asc("p_research"), F.asc("obs_id")], name="pos")
+    ties = ranked.groupBy("p_research").agg(
+        ((F.min("pos") + F.max("pos")) / 2.0).alias("avg_rank"), F.count_if("label").alias("positives"), F.count(F.lit(1)).alias("n")
+    )
+    stats = ties.agg(
+        F.sum(F.col("avg_rank") * F.col("positives")).alias("rank_sum"),
+        F.sum("positives").alias("p"),
+        F.sum("n").alias("total"),
+    ).first()
+    p = int(stats["p"] or 0)
+    neg = int(stats["total"] or 0) - p
+    if p == 0 or neg == 0:
+        return float("nan")
+    return float((stats["rank_sum"] - p * (p + 1) / 2.0) / (p * neg))

@@ -86,3 +86,18 @@ def test_numeric_prefix_matches_brute_force(spark, texts):
     got = [r[0] for r in df.select(X.leading_number("t")).collect()]
     want = [_prefix_number(t) for t in texts]
     assert got == want
+
+
+def test_roc_auc_matches_pairwise_count(spark):
+    import random
+
+    from fieldtally.operators.learn import roc_auc
+
+    rnd = random.Random(3)
+    # Made-up scores with ties and both labels.
+    rows = [(i, rnd.choice([0.1, 0.2, 0.2, 0.5, 0.9]), rnd.random() < 0.4) for i in range(300)]
+    df = spark.createDataFrame(rows, "obs_id long, p_research double, label boolean")
+    pos = [s for _, s, y in rows if y]
+    neg = [s for _, s, y in rows if not y]
+    want = sum((1.0 if a > b else 0.5 if a == b else 0.0) for a in pos for b in neg) / (len(pos) * len(neg))
+    assert abs(roc_auc(df) - want) < 1e-12
