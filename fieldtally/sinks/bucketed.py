@@ -18,14 +18,14 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldtally.operators.observations import latest_per_key
 from fieldtally.session import shuffle_partitions
 from fieldtally.sinks.keyed import merge
-from fieldtally.sinks.versioned import _fs, list_dirs, path_exists
+from fieldtally.sinks.versioned import _fs, list_dirs, path_exists, written_rows
 
 BUCKET = "key_bucket"
 _MANIFESTS = "_manifests"
@@ -168,10 +168,9 @@ class KeyedTable:
         out = f"{self.path}/v{version:06d}"
         if old is None:
             # First load: every bucket is new, so nothing needs to be known before writing.
-            counter = Observation(f"rows-{version}")
-            merged = reduced.repartition(self.buckets, BUCKET).observe(counter, F.count(F.lit(1)).alias("n"))
+            merged = reduced.repartition(self.buckets, BUCKET)
             merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(out)
-            self.last_written = int(counter.get.get("n", 0) or 0)
+            self.last_written = written_rows(self.spark, out)
             held = {}  # an empty first batch still creates the (empty) table
         else:
             # The batch is used twice (touched buckets, then the merge): keep it for the second use.
@@ -229,13 +228,12 @@ class KeyedTable:
                 keyed, [BUCKET, *self.bucket_by], "left_anti"
             )
             fresh = kept.unionByName(fresh, allowMissingColumns=True)
-        counter = Observation(f"rows-{version}")
         # Groups can be very uneven (one observer may hold a large share of the rows), so each
         # bucket is written by up to WRITE_SPLIT tasks, split by a hash of the row key.
         salt = F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(WRITE_SPLIT))
-        fresh = fresh.repartition(len(touched) * WRITE_SPLIT, BUCKET, salt).observe(counter, F.count(F.lit(1)).alias("n"))
+        fresh = fresh.repartition(len(touched) * WRITE_SPLIT, BUCKET, salt)
         fresh.write.mode("errorifexists").partitionBy(BUCKET).parquet(out)
-        self.last_written = int(counter.get.get("n", 0) or 0)
+        self.last_written = written_rows(self.spark, out)
         held = {} if old is None else {int(b): v for b, v in old["buckets"].items()}
         return self._commit(version, out, held, fresh.drop(BUCKET).schema, cleared=touched)
 

@@ -8,12 +8,12 @@ the snapshots, which are versioned tables (see :mod:`fieldtally.sinks.versioned`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldtally.schemas import POINTS
-from fieldtally.sinks.versioned import VersionedTable
+from fieldtally.sinks.versioned import VersionedTable, written_rows
 
 STORED_SCORES = T.StructType(
     [
@@ -36,14 +36,13 @@ def run_dir(scores_path: str, run_id: str) -> str:
 def replace_run(scores_path: str, run_id: str, rows: DataFrame, written_at=None) -> int:
     """Replace one run's stored rows with ``rows`` and return how many were written.
 
-    The count is taken while writing (``DataFrame.observe``), not by a second scan.
+    The count comes from the written files' footers, not from a second scan.
     """
     stamp = F.current_timestamp() if written_at is None else F.lit(written_at).cast("timestamp")
     out = rows.select("user_login", "obs_id", "taxon_id", "points", "observed_at", stamp.alias("created_at"))
-    counter = Observation("rows_written")
-    out = out.observe(counter, F.count(F.lit(1)).alias("n"))
-    out.write.mode("overwrite").parquet(run_dir(scores_path, run_id))
-    return int(counter.get.get("n", 0) or 0)
+    target = run_dir(scores_path, run_id)
+    out.write.mode("overwrite").parquet(target)
+    return written_rows(rows.sparkSession, target)
 
 
 def read_scores(spark: SparkSession, scores_path: str) -> DataFrame:

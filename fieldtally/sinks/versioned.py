@@ -44,6 +44,26 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def written_rows(spark: SparkSession, path: str) -> int:
+    """Rows in the Parquet files under ``path``.
+
+    Spark answers a bare count of a Parquet folder from the file footers, so no
+    data is read. (The ``Observation`` API would count during the write, but once
+    used it leaves session state that later tasks cannot serialize.)
+    """
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return 0
+    files = fs.listFiles(jpath, True)
+    has_data = False
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if name.endswith(".parquet") and not name.startswith((".", "_")):
+            has_data = True
+            break
+    return spark.read.parquet(path).count() if has_data else 0
+
+
 class VersionedTable:
     """A table whose every write is a new, atomically visible version."""
 
