@@ -11,13 +11,15 @@ The primitives here number rows in a total order instead:
    ordered ranges. A hot group simply spans several ranges.
 2. Rows are sorted inside each range and numbered locally with
    ``monotonically_increasing_id`` (its low bits count rows within a task).
-3. Per-range row counts (one row per range, so a bounded and tiny table) give
+3. The rows with their range and local number are checkpointed. Range
+   boundaries are sampled anew whenever a plan runs, so counts and rows must
+   come from the same run to agree.
+4. Per-range row counts (one row per range, so a bounded and tiny table) give
    each range its global offset, broadcast back to the ranges.
 
 Ranks within a group subtract the group's first global index, found with an
 aggregate that combines map-side before it shuffles, and joined back on
-(range, group), so even the join spreads a hot group over many tasks. Inputs
-are checkpointed to the shared folder before they are read several times.
+(range, group), so even the join spreads a hot group over many tasks.
 """
 
 from __future__ import annotations
@@ -50,11 +52,9 @@ def global_index(
     """
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS))
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
+    ranged = materialized(
+        ordered.withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS))
     )
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
@@ -80,17 +80,13 @@ def materialized(df: DataFrame) -> DataFrame:
 
 
 def row_number_within(
-    df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "seq", materialize: bool = True
+    df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "seq"
 ) -> DataFrame:
     """Add ``name``: 1, 2, ... inside each ``partition`` group in ``order``.
 
     Same result as ``row_number().over(Window.partitionBy(partition).orderBy(order))``
-    when ``order`` breaks every tie. The input is read several times (numbering,
-    group starts, join back), so by default it is checkpointed first: its
-    upstream runs once, and the lineage is cut.
+    when ``order`` breaks every tie.
     """
-    if materialize:
-        df = materialized(df)
     keys = [F.asc_nulls_first(c) for c in partition]
     if not partition:
         return global_index(df, [*keys, *order], name=name)
@@ -121,12 +117,12 @@ def dense_rank_within(
     ``order`` pairs each column name with its sort expression. Equal values
     (NULLs equal to NULLs) share a rank, as SQL ``dense_rank`` does. Only the
     distinct key combinations are ranked, then joined back; ``materialize``
-    checkpoints the input first (see :func:`row_number_within`).
+    checkpoints the input first, because both steps read it.
     """
     if materialize:
         df = materialized(df)
     key_cols = [*partition, *[c for c, _ in order]]
     distinct = df.select(*key_cols).distinct()
-    ranked = row_number_within(distinct, partition, [e for _, e in order], name=name, materialize=False)
+    ranked = row_number_within(distinct, partition, [e for _, e in order], name=name)
     left, right = df.alias("l"), ranked.alias("r")
     return left.join(right, _null_safe_on(left, right, key_cols)).select("l.*", F.col(f"r.{name}"))
