@@ -23,7 +23,7 @@ FEATURES = ["agreements", "disagreements", "votes", "faves", "photo_count", "sou
 
 def grade_features(feed: DataFrame) -> DataFrame:
     """Current version of each record (last landed, then newest update) with a grade, as features and label."""
-    rows = feed.where(F.col("quality_grade").isNotNull()).select(
+    rows = feed.select(
         F.col("id").alias("obs_id"),
         "fetched_at",
         X.to_instant("updated_at").alias("_u"),
@@ -36,7 +36,7 @@ def grade_features(feed: DataFrame) -> DataFrame:
         X.json_array_count("sounds").cast("double").alias("sound_count"),
         F.coalesce(F.col("captive"), F.lit(False)).cast("double").alias("captive"),
     )
-    return latest_per_key(rows, ["obs_id"], [F.desc("fetched_at"), F.desc_nulls_last("_u")]).drop("fetched_at", "_u")
+    return latest_per_key(rows, ["obs_id"], [F.desc("fetched_at"), F.desc_nulls_last("_u")]).where(F.col("label").isNotNull()).drop("fetched_at", "_u")
 
 
 def is_held_out(obs_id) -> F.Column:

@@ -38,8 +38,9 @@ def observations(spark: SparkSession, folder: str) -> DataFrame:
         from fieldtally.sinks.bucketed import KeyedTable
 
         kept = KeyedTable(prepare(spark), stored, ["obs_id"]).read()
-        if kept is not None:
-            return kept.select(*OBSERVATION_COLUMNS)
+        if kept is None:
+            raise FileNotFoundError(f"{OBSERVATIONS_TABLE} names {stored}, which holds no table")
+        return kept.select(*OBSERVATION_COLUMNS)
     return obs_ops.current_observations(table(spark, folder, "obs_feed"))
 
 

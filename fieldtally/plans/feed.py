@@ -192,6 +192,6 @@ def incremental_sync(
     if mark is not None:
         resume = mark - dt.timedelta(seconds=overlap_seconds)
         rows = rows.where(F.col("updated_at") >= F.lit(resume))
-    table.upsert(rows, O.landing_order())
+    table.upsert(rows, O.landing_order(), O.not_older)
     new_mark = table.read().agg(F.max("updated_at").alias("m")).first()["m"]
     return {"rows_written": table.last_written, "high_water": new_mark}

@@ -87,8 +87,7 @@ def trip_board_from_pages(
     """Pages to observations, score the latest run, build daily scores, publish the ranked trip board.
 
     Stored tables: the keyed observations, the daily scores, the board and its
-    adult footnotes, each as a versioned table under ``root``. Returns the board
-    with the trip's footnote list on every row.
+    adult footnotes, each as a versioned table under ``root``. Returns the board.
     """
     prepare(spark)
     root = root or new_workspace(spark, "trip-board")
@@ -114,6 +113,4 @@ def trip_board_from_pages(
     stored_board = board_table.read()
     notes_table = VersionedTable(spark, f"{root}/adult_footnotes_trip")
     notes_table.publish(boards.adult_footnotes_trip(stored_board))
-    notes = notes_table.read().first()
-    labels = notes["adult_notes"] if notes is not None else None
-    return stored_board.withColumn("adult_notes", F.lit(labels).cast("array<string>") if labels is not None else F.lit(None).cast("array<string>"))
+    return stored_board

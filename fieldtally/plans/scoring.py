@@ -142,8 +142,10 @@ def score_and_refresh(spark: SparkSession, folder: str, root: str | None = None)
     rows = scoring.score_observations(common.eligible(spark, folder), run)
     run_store.replace_run(scores_path, run, rows)
     stored = run_store.read_scores(spark, scores_path).where(F.col("run_id") == F.lit(run))
+    # The daily board is checked before it is published; if it fails, both boards stay as they were.
+    if run_store.refresh_daily(snaps, boards.leaderboard_daily(stored)) is None:
+        raise ValueError(f"the daily board of run {run} repeats a login and day")
     run_store.refresh_overall(snaps, boards.leaderboard_overall(stored))
-    run_store.refresh_daily(snaps, boards.leaderboard_daily(stored))
     return snaps.overall.read()
 
 

@@ -52,9 +52,6 @@ OBS_FEED = T.StructType(RECORD_FIELDS + [T.StructField("fetched_at", T.Timestamp
 # A landed page body: the envelope keeps each result element as raw JSON text.
 PAGE_ENVELOPE = T.StructType(
     [
-        T.StructField("total_results", T.LongType()),
-        T.StructField("page", T.LongType()),
-        T.StructField("per_page", T.LongType()),
         T.StructField("results", T.ArrayType(T.StringType())),
         T.StructField("_corrupt", T.StringType()),
     ]

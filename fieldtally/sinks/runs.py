@@ -1,6 +1,6 @@
 """Stored scores, partitioned by run, and the board snapshots built from them.
 
-Scores live in ``<scores>/run_id=<id>/``. Rescoring a run overwrites that one
+Scores live in ``<scores>/run_id=<id>/``. Rescoring a run replaces that one
 directory, so the run's old rows are cleared even when the new result is
 empty, and other runs are untouched. Readers that need a consistent view read
 the snapshots, which are versioned tables (see :mod:`fieldtally.sinks.versioned`).
@@ -8,12 +8,14 @@ the snapshots, which are versioned tables (see :mod:`fieldtally.sinks.versioned`
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldtally.schemas import POINTS
-from fieldtally.sinks.versioned import VersionedTable, written_rows
+from fieldtally.sinks.versioned import VersionedTable, move, path_exists, written_rows
 
 STORED_SCORES = T.StructType(
     [
@@ -36,13 +38,19 @@ def run_dir(scores_path: str, run_id: str) -> str:
 def replace_run(scores_path: str, run_id: str, rows: DataFrame, written_at=None) -> int:
     """Replace one run's stored rows with ``rows`` and return how many were written.
 
-    The count comes from the written files' footers, not from a second scan.
+    The old rows stay readable until the new ones are complete; then the folders are
+    renamed. Readers skip folders whose name begins with an underscore. The count comes
+    from the written files' footers, not from a second scan.
     """
     stamp = F.current_timestamp() if written_at is None else F.lit(written_at).cast("timestamp")
     out = rows.select("user_login", "obs_id", "taxon_id", "points", "observed_at", stamp.alias("created_at"))
     target = run_dir(scores_path, run_id)
-    out.write.mode("overwrite").parquet(target)
-    return written_rows(rows.sparkSession, target)
+    spark, base, name = rows.sparkSession, scores_path.rstrip("/"), uuid.uuid4().hex[:12]
+    out.write.parquet(f"{base}/_new-{name}")
+    if path_exists(spark, target):
+        move(spark, target, f"{base}/_replaced-{name}")
+    move(spark, f"{base}/_new-{name}", target)
+    return written_rows(spark, target)
 
 
 def read_scores(spark: SparkSession, scores_path: str) -> DataFrame:

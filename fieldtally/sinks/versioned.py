@@ -37,6 +37,13 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(jpath, True).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; raises when the file system refuses."""
+    fs, old = _fs(spark, source)
+    if not fs.rename(old, _fs(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):

@@ -14,6 +14,7 @@ touched in batch mode.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,10 @@ from fieldtally.functions.columns import EMAIL_PLACEHOLDER
 from fieldtally.operators import directory as D
 from fieldtally.operators import normalize, scoring
 from fieldtally.operators import observations as O
+from fieldtally.operators.observations import latest_per_key
 from fieldtally.schemas import OBSERVATION_COLUMNS, TABLES
 from fieldtally.sinks.bucketed import KeyedTable
+from fieldtally.sinks.keyed import merge
 from fieldtally.sources import pages as P
 
 
@@ -60,17 +63,9 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 # ---------------------------------------------------------------- feed sync
 
 
-def not_older(t: DataFrame, b: DataFrame):
-    """A stored row is replaced only by a version that landed at the same time or later."""
-    return (F.col("b.fetched_at") > F.col("t.fetched_at")) | (
-        (F.col("b.fetched_at") == F.col("t.fetched_at"))
-        & (F.coalesce(F.col("b.updated_at") >= F.col("t.updated_at"), F.col("t.updated_at").isNull()))
-    )
-
-
 def upsert_feed_batch(observations: KeyedTable, batch: DataFrame) -> None:
     """Upsert one batch of feed records; only the buckets the batch touches are rewritten."""
-    observations.upsert(O.slim_versions(batch), O.landing_order(), not_older)
+    observations.upsert(O.slim_versions(batch), O.landing_order(), O.not_older)
 
 
 def stream_feed_sync(
@@ -112,18 +107,30 @@ def stream_incremental_scoring(
     by observer, and the run's scores bucketed by observer. A batch touches the
     observers whose records arrived and the observers who held those ids
     before; only their buckets are read and rewritten, and only they are
-    rescored. A score depends on one observer's records alone, so this equals a
+    rescored. When a newer run or other bounds apply since the last start, all stored
+    observations are scored once. A score depends on one observer's records alone, so this equals a
     full rescore, including a first-of-taxon bonus that moves to a late record.
     """
     observations = KeyedTable(spark, f"{root}/observations", ["obs_id"])
     by_observer = KeyedTable(spark, f"{root}/observations_by_observer", ["obs_id"], bucket_by=["user_login"])
-    scores = KeyedTable(spark, f"{root}/run_scores", ["obs_id"], bucket_by=["user_login"])
+    # Scores of another run or other bounds are another table.
+    basis = hashlib.sha256(repr((run_id, bounds)).encode()).hexdigest()[:16]
+    scores = KeyedTable(spark, f"{root}/run_scores-{basis}", ["obs_id"], bucket_by=["user_login"])
+
+    def rescore(observers: DataFrame) -> None:
+        current = by_observer.read_groups(observers)
+        if current is not None:
+            eligible = scoring.eligible_observations(current.select(*OBSERVATION_COLUMNS), bounds)
+            scores.replace_groups(observers, scoring.score_observations(eligible, run_id))
+
+    if run_id is not None and by_observer.exists() and not scores.exists():
+        rescore(by_observer.read().select("user_login").distinct())
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        ids = O.slim_versions(batch).select("obs_id").distinct()
+        versions = latest_per_key(O.slim_versions(batch), ["obs_id"], O.landing_order())
+        ids = versions.select("obs_id")
         before = observations.read_keys(ids)
-        upsert_feed_batch(observations, batch)
-        after = observations.read_keys(ids)
+        after = merge(before, versions, ["obs_id"], O.not_older)
         logins = after.select("user_login")
         if before is not None:
             logins = logins.unionByName(before.select("user_login"))
@@ -133,11 +140,10 @@ def stream_incremental_scoring(
         if kept is not None:
             rows = kept.join(ids, "obs_id", "left_anti").unionByName(rows)
         by_observer.replace_groups(affected, rows)
-        if run_id is None:
-            return
-        current = by_observer.read_groups(affected).select(*OBSERVATION_COLUMNS)
-        fresh = scoring.score_observations(scoring.eligible_observations(current, bounds), run_id)
-        scores.replace_groups(affected, fresh)
+        if run_id is not None:
+            rescore(affected)
+        # Written last: until then a repeated batch still finds who held each id before.
+        upsert_feed_batch(observations, batch)
 
     run_to_end(file_stream(spark, source, "obs_feed", glob, max_files), handle, f"{root}/_checkpoints/scoring")
     stored = scores.read()
