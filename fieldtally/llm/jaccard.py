@@ -6,7 +6,7 @@ one common order) have a member in common, so only documents that meet in a pref
 1. Shingles that many documents of a partition share are counted over all documents and come last in that order, so
    common passages hardly ever make candidates. The order affects speed only; any order gives the same links.
 2. Documents with the same set are one. Sets of the same size and prefix form a group, and only groups are joined.
-3. Group pairs are filtered by size and by the place of the shared shingle, then expanded to their members, whose
+3. Group pairs are filtered by size, by the place of a shared shingle and by how many they share, then expanded to their members, whose
    whole texts are compared.
 
 Components need not see every link. First each set is compared with one pivot per shared shingle, the one with the
@@ -100,14 +100,30 @@ def _can_match(percent: int) -> Column:
     return most * (100 + percent) >= percent * (F.col("a.n") + F.col("b.n"))
 
 
-def _only_needed(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without most rows that are not in ``ids``, by a bitmap of fixed size, before they are shuffled."""
+def _promising(pairs: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
+    """The group pairs (a, b) that share enough of their prefixes.
+
+    A common shingle outside one of the prefixes lies behind the shorter-reaching one, so two sets have at most the
+    shared prefix shingles and the rest of the larger remainder in common.
+    """
+    mine = postings.select(F.col("gid").alias("a"), "key", F.col("n").alias("n_a"))
+    other = postings.select(F.col("gid").alias("b"), "key", F.col("n").alias("n_b"))
+    shared = pairs.join(mine, "a").join(other, ["b", "key"]).groupBy("a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("both"))
+    behind = F.ceil(F.greatest("n_a", "n_b") * percent / 100) - 1
+    return shared.where((F.col("both") + behind) * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with ``maybe``: false only if a row's doc_id is not in ``ids``, told by a bitmap of fixed size.
+
+    It saves shuffling wide rows that a join with ``ids`` would drop.
+    """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _FILTER_BITS))
     bits = ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
     bits = bits.agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits"))
-    near = docs.select("doc_id", "text", slot.alias("slot")).withColumn("word", F.shiftright("slot", 6))
-    found = near.join(F.broadcast(bits), "word").where(F.expr("(shiftright(bits, cast(slot % 64 as int)) & 1L) = 1"))
-    return found.select("doc_id", "text")
+    near = docs.withColumn("slot", slot).withColumn("word", F.shiftright("slot", 6)).join(F.broadcast(bits), "word", "left")
+    set_bit = F.expr("coalesce((shiftright(bits, cast(slot % 64 as int)) & 1L) = 1, false)")
+    return near.withColumn("maybe", set_bit).drop("slot", "word", "bits")
 
 
 def _similar(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -134,7 +150,7 @@ def _similar(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Data
     )
     pivots = parts.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("a").alias("doc_id"), F.lit(True))
     wanted = members.union(pivots)
-    rows = _only_needed(docs, wanted.select("doc_id")).join(wanted, "doc_id")
+    rows = _marked(docs, wanted.select("doc_id")).where("maybe").join(wanted, "doc_id")
     rows = rows.repartition("a", "part").sortWithinPartitions("a", "part", F.desc("first"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return stored(rows.select("a", "doc_id", "first", "text").mapInPandas(compare, f"a {kind}, b {kind}"), "links")
@@ -157,15 +173,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
 
     # Shingles in the prefixes of at least two groups.
     first = sets.select("n", "k1", "k2", "p", "leader", "gid")
-    copies = known.select("doc_id", "n", "p", "k1", "k2").join(first, ["n", "p", "k1", "k2"]).where("doc_id != gid").select("doc_id")
-    postings = known.join(copies, "doc_id", "left_anti").select(F.col("doc_id").alias("gid"), "n", F.posexplode("prefix").alias("pos", "key"))
+    copies = known.select("doc_id", "n", "p", "k1", "k2").join(first, ["n", "p", "k1", "k2"]).where("doc_id != gid")
+    copies = stored(copies.select("doc_id"), "group-copies")
+    marked = _marked(known.select("doc_id", "n", "prefix"), copies)
+    single = marked.where("not maybe").union(marked.where("maybe").join(copies, "doc_id", "left_anti"))
+    postings = single.select(F.col("doc_id").alias("gid"), "n", F.posexplode("prefix").alias("pos", "key"))
     postings = postings.withColumn("groups", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("groups > 1").drop("groups")
     postings = stored(postings, "shared-shingles")
 
     pivots = postings.groupBy("key").agg(F.min(F.struct("pos", "n", "gid")).alias("v")).select("key", "v.*")
     met = postings.alias("b").join(pivots.alias("a"), "key").where((F.col("a.gid") != F.col("b.gid")) & _can_match(percent))
-    met = met.select(F.col("a.gid").alias("a"), F.col("b.gid").alias("gid")).distinct()
-    pairs = met.join(sets, "gid").select("a", F.col("leader").alias("b"))
+    met = _promising(met.select(F.col("a.gid").alias("a"), F.col("b.gid").alias("b")).distinct(), postings, percent)
+    pairs = met.join(sets, met["b"] == sets["gid"]).select("a", F.col("leader").alias("b"))
     pairs = stored(pairs.union(sets.where("leader != gid").select("gid", "leader")).distinct(), "pivot-pairs")
     labels = stored(connected(_similar(docs, pairs, size, percent)), "labels")
 
@@ -177,12 +196,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     open_keys = open_keys.join(several.select("key"), "key", "left_semi")
     apart = F.col("a.label") < F.col("b.label")
     across = open_keys.alias("a").join(open_keys.alias("b"), "key").where(apart & _can_match(percent))
+    across = across.select(F.col("a.gid").alias("a"), F.col("b.gid").alias("b"), F.col("a.leader").alias("x"), F.col("b.leader").alias("y"))
+    across = stored(across.distinct(), "open-groups")
+    good = _promising(across.select("a", "b").distinct(), postings, percent)
+    across = across.join(good, ["a", "b"]).select(F.col("x").alias("a"), F.col("y").alias("b"))
     split = placed.groupBy("gid").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     split = placed.join(split.select("gid"), "gid", "left_semi")
     within = split.alias("a").join(split.alias("b"), "gid").where(apart)
-    rest = [x.select(F.col("a.leader").alias("a"), F.col("b.leader").alias("b")) for x in (across, within)]
+    within = within.select(F.col("a.leader").alias("a"), F.col("b.leader").alias("b"))
     tried = pairs.union(pairs.select("b", "a"))
-    rest = stored(rest[0].union(rest[1]).distinct().join(tried, ["a", "b"], "left_anti"), "open-pairs")
+    rest = stored(across.union(within).distinct().join(tried, ["a", "b"], "left_anti"), "open-pairs")
     if not rest.isEmpty():
         later = _similar(docs, rest, size, percent)
         if not later.isEmpty():
