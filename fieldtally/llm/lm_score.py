@@ -113,7 +113,10 @@ def _token_arrays(texts: list[str | None], v: Vocabulary) -> Iterator[tuple[np.n
 
 def _train(docs: DataFrame, v: Vocabulary, first_texts: int) -> RecurrentModel:
     spark = docs.sparkSession
-    sample = docs.where(F.col("text").isNotNull()).orderBy(F.xxhash64("text")).limit(first_texts)
+    # The hashes are chosen first, so that only the texts of the sample travel, one of each group of copies.
+    hashed = docs.where(F.col("text").isNotNull()).select("text", F.xxhash64("text").alias("h"))
+    lowest = hashed.select("h").distinct().orderBy("h").limit(first_texts)
+    sample = hashed.join(F.broadcast(lowest), "h").groupBy("h").agg(F.first("text").alias("text")).orderBy("h")
     model = RecurrentModel(FREQUENT)
     first = [t[0] for t in _token_arrays([r["text"] for r in sample.select("text").collect()], v)]
     for _ in range(3):
