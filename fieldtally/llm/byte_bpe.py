@@ -170,7 +170,7 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class ByteBPE:
     """Encoder and decoder for a file of base64 tokens with their ranks."""
 
-    def __init__(self, rank_file: bytes, cached: int = 1_000_000):
+    def __init__(self, rank_file: bytes, cached: int = 500_000):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self.tokens = [b""] * (max(self.ranks.values(), default=-1) + 1)
         for token, rank in self.ranks.items():
