@@ -21,6 +21,7 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -103,7 +104,7 @@ class WordTokenizer:
     _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
     _PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
-    def __init__(self, definition: str, cached: int = 1_000_000):
+    def __init__(self, definition: str, cached: int = 400_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -128,14 +129,15 @@ class WordTokenizer:
             spelt = piece if piece.isascii() else self._bytes.pre_tokenize_str(piece)[0][0]
             ids = [t.id for t in self.tokenizer.model.tokenize(spelt)]
             if len(piece) <= 64:
-                if len(self._pieces) >= self._cached:
+                if len(self._pieces) >= self._cached // 4:
                     self._pieces.clear()
                 self._pieces[piece] = ids
         return ids
 
     def _word(self, word: str) -> bytes:
         if self._PLAIN.fullmatch(word):
-            ids = [i for piece in self._PIECE.findall(word.lower()) for i in self._piece(piece)]
+            pieces = self._PIECE.findall(word.lower())
+            ids = [i for piece in pieces for i in self._piece(piece)]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         found = struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
@@ -152,8 +154,10 @@ class WordTokenizer:
         if not self.plain:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, f"<u{self.width}").tobytes()
+        # str.split also parts words at four control characters that are no white space to the tokenizer.
+        parted = self._WORD.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
         get = self._known.get
-        return b"".join([get(w) or self._word(w) for w in self._WORD.findall(text)])
+        return b"".join([get(w) or self._word(w) for w in parted])
 
 
 @lru_cache(maxsize=2)
@@ -229,27 +233,28 @@ def read_token_records(manifest: DataFrame, folder: str) -> DataFrame:
     Both checksums of every record are verified; a damaged record raises an error.
     """
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, _ = _open(folder)
         for batch in batches:
-            for f in batch.itertuples():
-                with system.open_input_stream(f.file[:-4] + ".idx") as s:
+            for f in batch.to_pylist():
+                with system.open_input_stream(f["file"][:-4] + ".idx") as s:
                     offsets = np.frombuffer(s.read(), "<u8").astype(np.int64)
-                start, a = f.first, 0
-                with system.open_input_stream(f.file) as s:
+                start, a = f["first"], 0
+                with system.open_input_stream(f["file"]) as s:
                     while a < len(offsets) - 1:
                         b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + _READ_BYTES, "right")) - 1)
-                        rows = parse_records(s.read(int(offsets[b] - offsets[a])), offsets[a : b + 1] - offsets[a], f.width)
-                        sizes = np.array([len(ids) for _, ids in rows], np.int64)
-                        starts = start + np.cumsum(sizes) - sizes
-                        start, a = start + int(sizes.sum()), b
-                        yield pd.DataFrame({"doc_id": [k for k, _ in rows], "start": starts, "ids": [i for _, i in rows]})
+                        rows = parse_records(s.read(int(offsets[b] - offsets[a])), offsets[a : b + 1] - offsets[a], f["width"])
+                        ends = np.cumsum([0] + [len(ids) for _, ids in rows])
+                        ids = pa.ListArray.from_arrays(ends.astype(np.int32), np.concatenate([ids for _, ids in rows]))
+                        columns = [pa.array([k for k, _ in rows], pa.int64()), pa.array(start + ends[:-1]), ids]
+                        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
+                        start, a = start + int(ends[-1]), b
 
     # One file for each task: a single partition is dealt out row by row.
     return (
         manifest.coalesce(1)
         .repartition(max(1, manifest.count()))
-        .mapInPandas(read, "doc_id long, start long, ids array<int>")
+        .mapInArrow(read, "doc_id long, start long, ids array<int>")
     )
 
 
