@@ -155,7 +155,7 @@ class KeyedTable:
 
         ``replace_when`` and ``keep`` are as in :func:`fieldtally.sinks.keyed.merge`.
 
-        The batch is reduced to one row per key by ``batch_order``. Only the
+        Rows without a key are left out; the others are reduced to one row per key by ``batch_order``. Only the
         buckets that the batch touches are read, merged and rewritten; the
         touched bucket ids (at most ``buckets`` integers) are the only data
         brought to the driver.
@@ -163,6 +163,8 @@ class KeyedTable:
         old = self.manifest()
         if old is not None:
             self.buckets = int(old["buckets_total"])
+        # A row without a key could never be matched again: every repeat would insert it once more.
+        batch = batch.dropna(subset=list(self.key))
         reduced = latest_per_key(batch, self.key, batch_order).withColumn(BUCKET, self.bucket_of())
         version = (max(self._all_versions() or [0])) + 1
         out = f"{self.path}/v{version:06d}"
