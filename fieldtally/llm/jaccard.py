@@ -28,7 +28,7 @@ from fieldtally.llm.storage import looked_up, most_frequent, stored
 from fieldtally.llm.text import chunks, mixed, shingles, words
 from fieldtally.operators.components import connected
 
-_COUNTED_AT_ONCE = 1 << 22
+_COUNTED_AT_ONCE = 1 << 21
 _COMMON_SHINGLES = 1 << 18
 _FILTER_BITS = 24
 _MEMBERS_PER_TASK = 512

@@ -51,7 +51,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def chunks(texts: Sequence[str | None], limit: int = 1 << 21) -> Iterator[tuple[int, int]]:
+def chunks(texts: Sequence[str | None], limit: int = 1 << 19) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts with at most ``limit`` characters together, or one longer text."""
     start = size = 0
     for i, t in enumerate(texts):
