@@ -145,22 +145,21 @@ def first_record_ids(eligible: DataFrame) -> DataFrame:
     return eligible.groupBy("user_login", "taxon_id").agg(F.min(key)["id"].alias("obs_id"))
 
 
+def with_points(eligible: DataFrame) -> DataFrame:
+    """Eligible observations with their ``research`` and ``first`` bonus (0 or 1) and ``points``."""
+    firsts = first_record_ids(eligible).select("obs_id", F.lit(1).alias("_first"))
+    scored = eligible.join(firsts, "obs_id", "left").select(
+        *eligible.columns,
+        F.when(X.is_research("quality_grade"), 1).otherwise(0).alias("research"),
+        F.coalesce("_first", F.lit(0)).alias("first"),
+    )
+    return scored.withColumn("points", (F.lit(1) + F.col("research") + F.col("first")).cast(POINTS))
+
+
 def score_observations(eligible: DataFrame, run_id: str) -> DataFrame:
     """One score row per eligible observation for run ``run_id``."""
-    firsts = first_record_ids(eligible).select("obs_id", F.lit(True).alias("_first"))
-    scored = eligible.join(firsts, "obs_id", "left")
-    points = (
-        F.lit(1)
-        + F.when(X.is_research("quality_grade"), 1).otherwise(0)
-        + F.when(F.coalesce(F.col("_first"), F.lit(False)), 1).otherwise(0)
-    )
-    return scored.select(
-        F.lit(run_id).alias("run_id"),
-        "user_login",
-        "obs_id",
-        "taxon_id",
-        points.cast(POINTS).alias("points"),
-        "observed_at",
+    return with_points(eligible).select(
+        F.lit(run_id).alias("run_id"), "user_login", "obs_id", "taxon_id", "points", "observed_at"
     )
 
 

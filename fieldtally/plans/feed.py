@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions import columns as X
-from fieldtally.operators import filters, normalize
+from fieldtally.operators import changes, filters, normalize, taxonomy
 from fieldtally.operators import observations as O
 from fieldtally.plans import common
 from fieldtally.schemas import OBSERVATION_COLUMNS
@@ -195,3 +195,36 @@ def incremental_sync(
     table.upsert(rows, O.landing_order(), O.not_older)
     new_mark = table.read().agg(F.max("updated_at").alias("m")).first()["m"]
     return {"rows_written": table.last_written, "high_water": new_mark}
+
+
+def taxonomy_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations, taxa and observers at every taxonomic level, over the current version of each observation."""
+    feed, wide = _feed(spark, folder), normalize.wide_taxon_columns()
+    names = [wide[c].alias(c) for c in taxonomy.RANKS]
+    slim = normalize.slim_columns()
+    versions = feed.select(*[slim[c].alias(c) for c in OBSERVATION_COLUMNS], "fetched_at", *names)
+    current = O.latest_per_key(versions, ["obs_id"], O.landing_order())
+    # The wide row has no taxon 0 and no empty login.
+    return taxonomy.taxonomy_rollup(
+        current.withColumns({"taxon_id": X.null_if_falsy(F.col("taxon_id"), 0), "user_login": X.null_if_falsy(F.col("user_login"), "")})
+    )
+
+
+def repair_missed_updates(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the versions that daily incremental syncs missed because they landed late, and return what was missing.
+
+    A new target is first filled as those syncs leave it. Repairing it again finds nothing.
+    """
+    prepare(spark)
+    root = target or new_workspace(spark, "repair")
+    feed = _feed(spark, folder)
+    table = KeyedTable(spark, f"{root}/observations", ["obs_id"])
+    if table.current_version() is None:
+        table.upsert(O.slim_versions(changes.taken_by_daily_syncs(feed)), O.landing_order())
+    newest = O.latest_per_key(O.slim_versions(feed), ["obs_id"], O.landing_order())
+    missed = changes.missed_versions(table.read(), newest)
+    report = VersionedTable(spark, f"{root}/missed", missed.schema)
+    report.publish(missed)
+    found = report.read()
+    table.upsert(found.select(*OBSERVATION_COLUMNS, "fetched_at"), O.landing_order())
+    return found.select("obs_id", "status", "synced_updated_at", "updated_at")

@@ -81,6 +81,38 @@ def ingest_project_observations(
     return ingest_pages(spark, common.table(spark, folder, "obs_pages"), scope, _target(spark, target), members)
 
 
+def last_complete_scroll(scans: DataFrame):
+    """scan_id and first landing time of the newest scroll whose pages are all valid JSON; None if there is none."""
+    bad = P.quarantined_pages(scans).select("page_id", F.lit(True).alias("bad"))
+    whole = scans.join(bad, "page_id", "left").groupBy("scan_id").agg(F.max("bad").alias("bad"), F.min("fetched_at").alias("begun"))
+    return whole.where("bad is null and scan_id is not null").orderBy(F.desc("scan_id")).select("scan_id", "begun").first()
+
+
+def deactivate_missing_observations(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store all landed observations and mark those inactive that the last complete scroll no longer lists.
+
+    A version that landed during or after that scroll stays active, and an unfinished scroll deactivates nothing. The
+    flag is part of the upserted row, so readers never see a row active in between.
+    """
+    prepare(spark)
+    root = target or new_workspace(spark, "scrolls")
+    scans = common.table(spark, folder, "obs_rescans")
+    pages = common.table(spark, folder, "obs_pages").unionByName(scans.drop("scan_id"))
+    VersionedTable(spark, f"{root}/quarantine").publish(P.quarantined_pages(pages))
+    without_id = P.page_elements(pages).where("id is null").select("page_id", "position", "raw_json")
+    VersionedTable(spark, f"{root}/without_id").publish(without_id)
+    rows, last = wide_rows_from_pages(pages), last_complete_scroll(scans)
+    if last is None:
+        rows = rows.withColumn("is_active", F.lit(True))
+    else:
+        listed = P.page_elements(scans.where(F.col("scan_id") == last["scan_id"])).select(F.col("id").alias("obs_id")).distinct()
+        rows = rows.join(listed.withColumn("listed", F.lit(True)), "obs_id", "left")
+        rows = rows.withColumn("is_active", F.col("listed").isNotNull() | (F.col("fetched_at") >= F.lit(last["begun"]))).drop("listed")
+    table = KeyedTable(spark, f"{root}/observations", ["obs_id"])
+    table.upsert(rows, batch_order())
+    return table.read().select("obs_id", "user_login", "quality_grade", "updated_at", "is_active")
+
+
 def trip_board_from_pages(
     spark: SparkSession, folder: str, trip_key: str = common.DEFAULT_TRIP, root: str | None = None
 ) -> DataFrame:

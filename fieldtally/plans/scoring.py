@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.operators import boards, scoring
+from fieldtally.operators import boards, changes, scoring
+from fieldtally.operators import observations as obs_ops
 from fieldtally.plans import common
 from fieldtally.session import new_workspace, prepare
 from fieldtally.sinks import runs as run_store
@@ -72,6 +74,26 @@ def top_scored(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 # ---------------------------------------------------------------- writes
 
 
+DEFAULT_SINCE = dt.datetime(2025, 11, 17, tzinfo=dt.timezone.utc)
+
+
+def explain_score_changes(spark: SparkSession, folder: str, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
+    """Observations whose points moved through feed records landed from ``since`` on, under today's bounds."""
+    feed, bounds = common.table(spark, folder, "obs_feed"), common.bounds(spark, folder)
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return scoring.with_points(scoring.eligible_observations(obs_ops.current_observations(rows), bounds))
+
+    return changes.score_changes(scored(feed.where(F.col("fetched_at") < F.lit(since))), scored(feed))
+
+
+def lost_participant_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Points of the latest run that reach no participant, with the people they probably belong to."""
+    roster, identities = (common.table(spark, folder, t) for t in ("roster", "identities"))
+    participants = boards.active_participants(roster, identities)
+    return changes.lost_points(common.run_scores(spark, folder), participants, roster, identities)
+
+
 @dataclass(frozen=True)
 class ScoreRunResult:
     """What a scoring run leaves behind: its id, the stored rows and how many were written."""
