@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,31 @@ def current_observations(spark: SparkSession, folder: str, target: str | None =
     return table.read().select(*OBSERVATION_COLUMNS)
 
 
+def expire_old_versions(spark: SparkSession, folder: str, keep: int = 2, target: str | None = None) -> DataFrame:
+    """Load the feed month by month, keep the newest ``keep`` versions of the table and free the storage of the others.
+
+    Returns the rows of every remaining version; version 1 is the newest.
+    """
+    prepare(spark)
+    feed = _feed(spark, folder)
+    table = KeyedTable(spark, target or f"{new_workspace(spark, 'retention')}/observations", ["obs_id"])
+    month = F.trunc(F.to_date("fetched_at"), "month")
+    for (start,) in feed.select(month.alias("month")).distinct().orderBy("month").collect():
+        first = F.lit(start.isoformat()).cast("timestamp")
+        after = F.add_months(F.lit(start.isoformat()).cast("date"), 1).cast("timestamp")
+        landed = feed.where((F.col("fetched_at") >= first) & (F.col("fetched_at") < after))
+        table.upsert(O.slim_versions(landed), O.landing_order(), O.not_older)
+    if not table.exists():
+        table.upsert(O.slim_versions(feed), O.landing_order())
+    table.keep_newest(keep)
+    shown = ["obs_id", "user_login", "taxon_id", "updated_at", "quality_grade"]
+    kept = [
+        table.read(version=v).select(F.lit(age).alias("version"), *shown)
+        for age, v in enumerate(reversed(table.versions()), start=1)
+    ]
+    return reduce(DataFrame.unionAll, kept)
+
+
 def keyset_page(spark: SparkSession, folder: str, cursor: int | None = None, n: int = 100) -> DataFrame:
     return O.keyset_page(common.observations(spark, folder), cursor, n)
 

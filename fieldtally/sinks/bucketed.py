@@ -10,6 +10,8 @@ batch, not with the table.
 The manifest (``_manifests/m000007.json``) is written after the data and is
 what readers look up, so a version is visible completely or not at all. The
 manifest also records the schema, so an empty table reads with its columns.
+
+:meth:`KeyedTable.keep_newest` ends the life of old versions.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from fieldtally.sinks.versioned import _fs, list_dirs, path_exists, written_rows
 
 BUCKET = "key_bucket"
 _MANIFESTS = "_manifests"
+_OLDEST = "oldest-"  # the file name ends with the oldest version that can be read
 # Tasks (and files) per bucket when rewriting whole groups, which may be skewed.
 WRITE_SPLIT = 16
 
@@ -47,6 +50,11 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def _read_text(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     fs, jpath = _fs(spark, path)
@@ -79,6 +87,7 @@ class KeyedTable:
         self.bucket_by = list(bucket_by or key)
         self.buckets = buckets or shuffle_partitions(spark)
         self.last_written = 0
+        self._made: set[int] = set()  # versions written through this object
 
     # ------------------------------------------------------------ layout
 
@@ -87,7 +96,13 @@ class KeyedTable:
 
     def _manifest_versions(self) -> list[int]:
         names = _list_files(self.spark, f"{self.path}/{_MANIFESTS}")
-        return sorted(int(n[1:-5]) for n in names if n.startswith("m") and n.endswith(".json") and n[1:-5].isdigit())
+        oldest = max((int(n.removeprefix(_OLDEST)) for n in names if n.startswith(_OLDEST)), default=0)
+        found = (int(n[1:-5]) for n in names if n.startswith("m") and n.endswith(".json") and n[1:-5].isdigit())
+        return sorted(v for v in found if v >= oldest)
+
+    def versions(self) -> list[int]:
+        """Versions that can be read, oldest first."""
+        return self._manifest_versions()
 
     def current_version(self) -> int | None:
         v = self._manifest_versions()
@@ -97,6 +112,8 @@ class KeyedTable:
         v = self.current_version() if version is None else version
         if v is None:
             return None
+        if version is not None and version not in self._manifest_versions():
+            raise LookupError(f"{self.path} has no version {version}")
         return json.loads(_read_text(self.spark, f"{self.path}/{_MANIFESTS}/m{v:06d}.json"))
 
     def _bucket_path(self, version: int, bucket: int) -> str:
@@ -207,8 +224,38 @@ class KeyedTable:
             "buckets": {str(b): v for b, v in sorted(held.items())},
         }
         _write_text(self.spark, f"{self.path}/{_MANIFESTS}/m{version:06d}.json", json.dumps(manifest))
+        self._made.add(version)
         return version
 
+    def keep_newest(self, count: int) -> list[str]:
+        """End all versions but the newest ``count``: they can't be read any more, and files that only they used go.
+
+        Files are deleted only where this object wrote them. Returns the folders that earlier runs wrote and no
+        remaining version needs, for the owner of the storage to remove.
+        """
+        if count < 1:
+            raise ValueError("at least one version must stay")
+        versions = self._manifest_versions()
+        kept = versions[-count:]
+        if not kept:
+            return []
+        needed = {(v, int(b)) for k in kept for b, v in self.manifest(k)["buckets"].items()}
+        if len(kept) < len(versions):
+            # Readers stop seeing the old versions before any of their files goes.
+            _write_text(self.spark, f"{self.path}/{_MANIFESTS}/{_OLDEST}{kept[0]:06d}", "")
+        left = []
+        for v in (v for v in self._all_versions() if v < kept[0]):
+            folder = f"{self.path}/v{v:06d}"
+            held = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, folder) if d.startswith(f"{BUCKET}=")]
+            unused = [self._bucket_path(v, b) for b in held if (v, b) not in needed]
+            if v not in self._made:
+                left += unused
+                continue
+            for path in unused if len(unused) < len(held) else [folder]:
+                _delete(self.spark, path)
+            _delete(self.spark, f"{self.path}/{_MANIFESTS}/m{v:06d}.json")
+        return left
+
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> int | None:
         """Replace every stored row of the given groups (``bucket_by`` values) with ``rows``.
 
