@@ -1,9 +1,9 @@
 """Benchmark items inside training documents, exact, edited or paraphrased.
 
-The rarest n-grams of each item, by their counts over all documents, are seeds. Where several seeds of one item occur in
-a document at about the right distances, the passage there is aligned with the item word by word (Smith-Waterman), and
-the alignment's score as a share of a perfect one decides. Benchmark items are handled in blocks of bounded size, each
-against all documents.
+The n-grams of an item that occur in documents are seeds; of those that many items share, only the rarest by their
+counts over all documents. Where several seeds of one item occur in a document at about the right distances, the passage
+there is aligned with the item word by word (Smith-Waterman), and the alignment's score as a share of a perfect one
+decides. Benchmark items are handled in blocks of bounded size, each against all documents.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from fieldtally.llm.text import Words, chunks, shingles, words
 
 GRAM = 3
 _BLOCK_ITEMS = 20_000
+_FEW_PLACES = 100
 _MISMATCH = _GAP = 0.5
 _ALIGNED_AT_ONCE = 1 << 20
 
@@ -48,12 +49,19 @@ def _read_items(rows: list) -> Items:
 
 
 def _rare(items: Items, counts: np.ndarray, least: int = 8) -> Items:
-    """Keep the rarer half of each item's n-grams, ``least`` at least."""
-    order = np.lexsort((items.place, counts, items.item))
+    """Keep the n-grams that can lead to a copy at little cost; those in no document can lead to none.
+
+    An n-gram of at most ``_FEW_PLACES`` places in the items stays however often it occurs, because an edited copy
+    holds just the commoner n-grams where whole copies or other edits exist too. Of each item's n-grams the rarer half
+    stays in any case, ``least`` at least.
+    """
+    live = np.flatnonzero(counts)
+    order = live[np.lexsort((items.place[live], counts[live], items.item[live]))]
     item = items.item[order]
     grams = np.bincount(item, minlength=len(items.sizes))
     rank = np.arange(len(item)) - (np.cumsum(grams) - grams)[item]
-    chosen = np.sort(order[rank < np.maximum(least, (grams + 1) // 2)[item]])
+    places = np.searchsorted(items.keys, items.keys[order], "right") - np.searchsorted(items.keys, items.keys[order], "left")
+    chosen = np.sort(order[(places <= _FEW_PLACES) | (rank < np.maximum(least, (grams + 1) // 2)[item])])
     return items._replace(keys=items.keys[chosen], item=items.item[chosen], place=items.place[chosen])
 
 

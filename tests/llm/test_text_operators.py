@@ -137,6 +137,16 @@ def test_exact_and_edited_benchmark_items_are_found(session):
     assert decontaminate.contaminated(_docs(session, texts), benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("whole_copies", [0, 1, 3])
+def test_an_edited_copy_is_found_with_and_without_whole_copies(session, whole_copies):
+    item = [f"w{i}" for i in range(40)]
+    edited = [f"e{i}" if i % 6 == 2 else w for i, w in enumerate(item)]
+    texts = [" ".join(edited), *[" ".join(item)] * whole_copies]
+    benchmark = session.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in decontaminate.contaminated(_docs(session, texts), benchmark).collect()}
+    assert found == {0: pytest.approx((33 - 7 * 0.5) / 40), **dict.fromkeys(range(1, whole_copies + 1), 1)}
+
+
 def test_alignment_allows_for_missing_and_added_words():
     a = np.array([[1, 2, 3, 4, 5, 6]], np.uint64)
     assert decontaminate.alignment_scores(a, np.array([[9, 1, 2, 3, 8, 4, 5, 6]], np.uint64))[0] == 5.5
