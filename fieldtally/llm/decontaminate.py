@@ -8,7 +8,7 @@ decides. Benchmark items are handled in blocks of bounded size, each against all
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -38,9 +38,14 @@ class Items(NamedTuple):
     place: np.ndarray
 
 
+def _plain_words(texts: Sequence[str | None]) -> Words:
+    """Words without case, accented and non-Latin letters too, and without punctuation."""
+    return words([t.casefold() if isinstance(t, str) else None for t in texts], signs=False)
+
+
 def _read_items(rows: list) -> Items:
     """All n-grams of the items; rows are (item_id, text). Items without words are left out."""
-    w = words([text for _, text in rows], signs=False)
+    w = _plain_words([text for _, text in rows])
     keys, at = shingles(w, GRAM)
     order = np.argsort(keys, kind="stable")
     first = np.cumsum(w.per_text) - w.per_text
@@ -75,7 +80,7 @@ def _gram_counts(docs: DataFrame, keys: np.ndarray) -> np.ndarray:
         for batch in batches:
             texts = batch["text"].tolist()
             for a, b in chunks(texts):
-                at, known = looked_up(shingles(words(texts[a:b], signs=False), GRAM)[0], table)
+                at, known = looked_up(shingles(_plain_words(texts[a:b]), GRAM)[0], table)
                 total += np.bincount(at[known], minlength=len(table))
         some = np.flatnonzero(total)
         yield pd.DataFrame({"at": some, "n": total[some]})
@@ -186,7 +191,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5
             for batch in batches:
                 texts, ids, rows = batch["text"].tolist(), batch["doc_id"].to_numpy(), []
                 for a, b in chunks(texts):
-                    for text, item, *rest in _matches(words(texts[a:b], signs=False), items, least_score):
+                    for text, item, *rest in _matches(_plain_words(texts[a:b]), items, least_score):
                         rows.append((ids[a + text], items.ids[item], *rest))
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "first_word", "end_word"])
 

@@ -147,6 +147,13 @@ def test_an_edited_copy_is_found_with_and_without_whole_copies(session, whole_co
     assert found == {0: pytest.approx((33 - 7 * 0.5) / 40), **dict.fromkeys(range(1, whole_copies + 1), 1)}
 
 
+def test_copies_in_capitals_are_whole_copies_in_any_alphabet(session):
+    items = ["Été où élève çà né, île âgée même forêt", "Die Straße über große Flüsse führt südlich", "Это было очень давно, в том году"]
+    benchmark = session.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = decontaminate.contaminated(_docs(session, [t.upper() for t in items]), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["score"]) for r in rows} == {(0, 0, 1), (1, 1, 1), (2, 2, 1)}
+
+
 def test_alignment_allows_for_missing_and_added_words():
     a = np.array([[1, 2, 3, 4, 5, 6]], np.uint64)
     assert decontaminate.alignment_scores(a, np.array([[9, 1, 2, 3, 8, 4, 5, 6]], np.uint64))[0] == 5.5
