@@ -28,12 +28,13 @@ def text_features(text: Column, buckets: int = BUCKETS) -> Column:
     return features(text)
 
 
-def collected(rows: DataFrame, label: str) -> tuple[list, list]:
-    """Features and labels of a bounded sample (doc_id, label, f), in an order that does not depend on partitions."""
-    table = rows.select("doc_id", label, "f.ids", "f.share").toArrow().sort_by([("doc_id", "ascending"), (label, "ascending")])
+def collected(rows: DataFrame, *columns: str) -> tuple[list, ...]:
+    """Features and ``columns`` of a bounded sample (doc_id, columns, f), in an order that does not depend on partitions."""
+    table = rows.select("doc_id", *columns, "f.ids", "f.share").toArrow()
+    table = table.sort_by([(c, "ascending") for c in ("doc_id", *columns)])
     ids, share = (table[c].combine_chunks() for c in ("ids", "share"))
     features = [(i.values.to_numpy(), s.values.to_numpy()) for i, s in zip(ids, share, strict=True)]
-    return features, table[label].to_pylist()
+    return features, *(table[c].to_pylist() for c in columns)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, label: str = "quality") -> subword.SubwordModel:

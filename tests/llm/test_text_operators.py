@@ -203,6 +203,21 @@ def test_classifiers_separate_texts_they_have_not_seen(session):
     assert docs.limit(1).select(language.identify(F.col("text"), nothing, session)["lang"]).first()[0] == "und"
 
 
+@pytest.mark.parametrize("learned", [["fi"], ["de", "fi"], ["de", "fi", "sw"]])
+def test_texts_in_a_language_that_was_not_learned_are_rejected(session, learned):
+    # Made-up languages, each with syllables of its own and some that all share.
+    rng = random.Random(9)
+    own = {"fi": ["ka", "lo", "mi", "tu"], "de": ["sch", "ung", "eit", "ber"], "sw": ["mba", "nge", "wa", "zi"], "left out": ["qué", "ñar", "ió", "dos"]}
+    rows = [(lang, " ".join("".join(rng.choices([*parts, "na", "re"], k=3)) for _ in range(30))) for lang, parts in own.items() for _ in range(100)]
+    docs = session.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(rows)], "doc_id long, text string, lang string")
+    model = language.fit_language(docs.where(F.col("lang").isin(learned) & (F.col("doc_id") % 2 == 0)))
+    new = docs.where(F.col("lang").isin(*learned, "left out") & (F.col("doc_id") % 2 == 1))
+    # Capitals and figures do not make a language unknown.
+    for text in (F.col("text"), F.concat(F.upper("text"), F.lit(" 1,234.50 (67%)"))):
+        found = new.select("lang", language.identify(text, model, session)["accepted"].alias("accepted")).collect()
+        assert all(r["accepted"] == (r["lang"] in learned) for r in found)
+
+
 def test_language_model_beats_word_frequencies_and_counts_every_word(session, monkeypatch):
     monkeypatch.setattr(lm_score, "_COMMON_WORDS", 20)  # so that most words are looked up in the stored counts
     texts = [*_two_kinds(400), None, "", "neverseen"]
