@@ -32,14 +32,18 @@ _INLINE = {
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
     "wbr",
 }
-# Elements and class, id or role words that never hold article text.
-_NEVER = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "object", "canvas", "audio", "video"}
+# Elements that never hold article text, and class, id or role words of elements that seldom do.
+_NEVER = {"head", "nav", "footer", "aside", "button", "select", "dialog", "menu", "object", "canvas", "audio", "video"}
 _NEVER_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav",
     "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "promotion", "related", "replies", "search",
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Words for what readers wrote, which can be longer than the article.
+_REPLIES = {"comment", "comments", "disqus", "replies"}
+# A name that begins so tells what an element has or lacks, not what it is: has-sidebar, no-comments.
+_ABOUT = {"has", "have", "hide", "no", "not", "show", "with", "without"}
 # Elements that can be the container of an article.
 _CONTAINERS = {"article", "main", "section", "div", "td", "body", "html", "center"}
 # A start tag closes open elements of these kinds.
@@ -50,9 +54,12 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]
     """Blocks of a page in order: tag path, numbers of the open containers, and text with single blanks.
 
     Blocks inside elements that never hold article text are left out. A page header is such an element, a
-    header inside an article is not.
+    header inside an article is not. Forms and elements named like surroundings are left out too, unless the
+    article is in them (see :func:`_surroundings`).
     """
     blocks, parts = [], []
+    doubtful: dict[int, bool] = {}  # numbers of forms and elements named like surroundings; whether named like replies
+    titled: set[int] = set()  # numbers of the elements around a main heading or main element
     stack: list[tuple[str, int, bool]] = []  # name, number, whether its text is left out
     at = number = 0
 
@@ -61,7 +68,8 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]
         parts.clear()
         if text and not (stack and stack[-1][2]):
             containers = tuple(n for name, n, _ in stack if name in _CONTAINERS)
-            blocks.append((tuple(name for name, _, _ in stack if name not in _INLINE), containers, text))
+            path = tuple(name for name, _, _ in stack if name not in _INLINE)
+            blocks.append((path, containers, text, [n for _, n, _ in stack if n in doubtful]))
 
     for m in _MARKUP.finditer(page):
         parts.append(page[at : m.start()])
@@ -89,14 +97,37 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]
             if name in _EMPTY:
                 continue
             number += 1
-            words = {w.lower() for v in _NAMES.findall(m[4] or "") for w in re.split(r"[^a-zA-Z]+", v)}
+            names = [re.split(r"[^a-z]+", x) for v in _NAMES.findall(m[4] or "") for x in v.strip("\"'").lower().split()]
+            words = {w for x in names if x[0] not in _ABOUT for w in x} & _NEVER_WORDS
             inside = {n for n, _, _ in stack}
             never = name in _NEVER or name == "header" and not inside & {"article", "main"}
-            never = never or name not in ("html", "body", "article", "main") and bool(words & _NEVER_WORDS)
+            if name == "form" or words and name not in ("html", "body", "article", "main"):
+                doubtful[number] = bool(words & _REPLIES)
+            if name in ("h1", "main"):
+                titled.update(n for _, n, _ in stack)
             stack.append((name, number, never or bool(stack and stack[-1][2])))
     parts.append(page[at:])
     flush()
-    return blocks
+    left_out = _surroundings([(len(text), within) for _, _, text, within in blocks], doubtful, titled)
+    return [(path, containers, text) for path, containers, text, within in blocks if left_out.isdisjoint(within)]
+
+
+def _surroundings(blocks: list[tuple[int, list[int]]], doubtful: dict[int, bool], titled: set[int]) -> set[int]:
+    """Which of the ``doubtful`` elements do not hold the article; blocks are (length, doubtful elements around it).
+
+    An element holds the article if it has all text, or more than half of it with the main heading, or nearly all of it
+    and is not named like replies.
+    """
+    held: dict[int, int] = defaultdict(int)
+    for length, within in blocks:
+        for n in within:
+            held[n] += length
+    total = sum(length for length, _ in blocks)
+    return {
+        n
+        for n, replies in doubtful.items()
+        if not (held[n] == total or 2 * held[n] > total and n in titled or held[n] >= 0.8 * total and not replies)
+    }
 
 
 def content_paths(blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]], share: float = 0.25) -> set[tuple[str, ...]]:

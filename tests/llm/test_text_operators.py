@@ -175,6 +175,17 @@ def test_page_text_is_the_article_without_its_surroundings(session):
     assert found == {1: "A & B\n\nFirst, with bold text.\n\nSecond line; and more text here.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("tag", ["div class='content has-sidebar'", "div class='no-comments'", "div id=layout-sidebar", "form action='/'"])
+def test_an_article_stays_whole_inside_an_element_named_like_surroundings(tag):
+    text = ["A heading", *[f"Paragraph {i}, which says a little more, and ends here." for i in range(4)]]
+    article = f"<h1>{text[0]}</h1>" + "".join(f"<p>{t}</p>" for t in text[1:])
+    replies = "<div id='comments'>" + "<p>A reply, longer than the article, by someone who read it.</p>" * 9 + "</div>"
+    end = f"</{tag.split()[0]}>"
+    for page in (f"<{tag}>{article}{end}", f"<{tag}>{article}{replies}{end}", f"<{tag}>{article}{end}<div class=share>Share</div>"):
+        assert pages.main_text(f"<html><body><nav>Home</nav>{page}</body></html>") == "\n\n".join(text)
+    assert pages.main_text(f"<body><div>{article}</div>{replies}<form>Your mail</form></body>") == "\n\n".join(text)
+
+
 # --- models ---
 
 
