@@ -3,7 +3,8 @@
 A page is read as a sequence of text blocks, each with the path of tags from the root to it. Per path, the text
 length and the punctuation of its nodes are averaged, smoothed over neighbouring paths in page order, fused into one
 score and compared with a threshold. The paths above it mark the content; the element that holds nearly all of them
-is the article, and every block in it belongs to the text, short headings included.
+is the article, and every block in it belongs to the text, short headings included. Where no tag says that this element
+is the article, content beside it belongs to the text too.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ _NEVER_WORDS = {
 _REPLIES = {"comment", "comments", "disqus", "replies"}
 # A name that begins so tells what an element has or lacks, not what it is: has-sidebar, no-comments.
 _ABOUT = {"has", "have", "hide", "no", "not", "show", "with", "without"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that can be the container of an article.
 _CONTAINERS = {"article", "main", "section", "div", "td", "body", "html", "center"}
 # A start tag closes open elements of these kinds.
@@ -154,7 +156,8 @@ def main_text(page: str | None, held: float = 0.9) -> str:
     """The article of a page, its blocks joined by an empty line; empty for a null or empty page.
 
     The article is the innermost container with at least ``held`` of the content paths' text, widened to the
-    ``article`` or ``main`` element around it.
+    ``article`` or ``main`` element around it. Without such an element, blocks on content paths outside the container,
+    up to the first and last sentence, and the headings right before kept blocks belong to the article as well.
     """
     blocks = text_blocks(page) if page else []
     if not blocks:
@@ -170,14 +173,27 @@ def main_text(page: str | None, held: float = 0.9) -> str:
     if not holders:
         return "\n\n".join(text for _, _, text in blocks)
     inner = max(holders)
-    wide = inner
+    wide = None
     for path, containers, _ in blocks:
         if inner in containers:
             names = [name for name in path if name in _CONTAINERS]
-            wide = next((c for c, name in zip(containers, names, strict=True) if name in ("article", "main")), inner)
-            wide = min(wide, inner)
+            wide = next((c for c, name in zip(containers, names, strict=True) if name in ("article", "main")), None)
             break
-    return "\n\n".join(text for _, containers, text in blocks if wide in containers)
+    if wide is not None:
+        return "\n\n".join(text for _, containers, text in blocks if min(wide, inner) in containers)
+    # Smoothing also chooses the paths of menus next to the text; beyond the first and last sentence they are no content.
+    sentences = [
+        i for i, (path, within, text) in enumerate(blocks) if inner in within or path in chosen and _PUNCTUATION.search(text)
+    ]
+    kept: list[str] = []
+    follows = False
+    for i in range(sentences[-1], -1, -1):
+        path, within, text = blocks[i]
+        content = inner in within or path in chosen and i >= sentences[0]
+        follows = content or follows and not _HEADINGS.isdisjoint(path)
+        if follows:
+            kept.append(text)
+    return "\n\n".join(reversed(kept))
 
 
 def extract_main_text(page: Column) -> Column:

@@ -175,6 +175,14 @@ def test_page_text_is_the_article_without_its_surroundings(session):
     assert found == {1: "A & B\n\nFirst, with bold text.\n\nSecond line; and more text here.", 2: "", 3: ""}
 
 
+def test_a_page_of_plain_divisions_keeps_what_stands_beside_the_longest_one():
+    long = [f"Paragraph {i} of the main part, which says rather more than the others do, and ends here." for i in range(20)]
+    parts = [["An introduction, in a division of its own, to what follows."], long, ["A closing section, also on its own; it ends the text."]]
+    divisions = "".join("<div>" + "".join(f"<p>{t}</p>" for t in part) + "</div>" for part in parts)
+    page = f"<body><nav>Home</nav><div><h1>A heading</h1>{divisions}</div><div><ul><li>Imprint<li>Help</ul></div></body>"
+    assert pages.main_text(page) == "\n\n".join(["A heading", *(t for part in parts for t in part)])
+
+
 @pytest.mark.parametrize("tag", ["div class='content has-sidebar'", "div class='no-comments'", "div id=layout-sidebar", "form action='/'"])
 def test_an_article_stays_whole_inside_an_element_named_like_surroundings(tag):
     text = ["A heading", *[f"Paragraph {i}, which says a little more, and ends here." for i in range(4)]]
