@@ -53,6 +53,16 @@ def _read_items(rows: list) -> Items:
     return Items(np.array([i for i, _ in rows]), w.hashes, w.per_text, keys[order], item, at[order] - first[item])
 
 
+def _runs(w: Words, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first words of all n-grams of the texts, and of all runs as long as an item that is shorter than those."""
+    found = []
+    for size in [*(n for n in range(1, GRAM) if (items.sizes == n).any()), GRAM]:
+        keys, at = shingles(w, size)
+        whole = w.per_text[w.text[at]] >= size
+        found.append((keys[whole], at[whole]))
+    return np.concatenate([keys for keys, _ in found]), np.concatenate([at for _, at in found])
+
+
 def _rare(items: Items, counts: np.ndarray, least: int = 8) -> Items:
     """Keep the n-grams that can lead to a copy at little cost; those in no document can lead to none.
 
@@ -70,17 +80,18 @@ def _rare(items: Items, counts: np.ndarray, least: int = 8) -> Items:
     return items._replace(keys=items.keys[chosen], item=items.item[chosen], place=items.place[chosen])
 
 
-def _gram_counts(docs: DataFrame, keys: np.ndarray) -> np.ndarray:
-    """How often each of the sorted ``keys`` occurs in all documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(keys)
+def _gram_counts(docs: DataFrame, items: Items) -> np.ndarray:
+    """How often each n-gram of the items occurs in all documents."""
+    keys, where = np.unique(items.keys, return_inverse=True)
+    shared = docs.sparkSession.sparkContext.broadcast((keys, items))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = shared.value
+        table, items = shared.value
         total = np.zeros(len(table), np.int64)
         for batch in batches:
             texts = batch["text"].tolist()
             for a, b in chunks(texts):
-                at, known = looked_up(shingles(_plain_words(texts[a:b]), GRAM)[0], table)
+                at, known = looked_up(_runs(_plain_words(texts[a:b]), items)[0], table)
                 total += np.bincount(at[known], minlength=len(table))
         some = np.flatnonzero(total)
         yield pd.DataFrame({"at": some, "n": total[some]})
@@ -88,12 +99,12 @@ def _gram_counts(docs: DataFrame, keys: np.ndarray) -> np.ndarray:
     rows = docs.select("text").mapInPandas(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(len(keys), np.int64)
     out[rows["at"].to_numpy()] = rows["n"].to_numpy()
-    return out
+    return out[where]
 
 
 def _passages(w: Words, items: Items) -> np.ndarray:
     """Candidate rows (text, item, first word, end) where enough seeds of an item lie near one diagonal."""
-    keys, at = shingles(w, GRAM)
+    keys, at = _runs(w, items)
     low, high = np.searchsorted(items.keys, keys, "left"), np.searchsorted(items.keys, keys, "right")
     n = high - low
     hit = np.repeat(at, n)
@@ -170,7 +181,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. score is 1 for a whole verbatim copy; the words span
     the passage searched. Words are compared without case and punctuation. Null and empty texts match nothing; repeated
-    documents and items each give their own rows.
+    documents and items each give their own rows. An item of one or two words is found wherever they stand in a row.
     """
     kinds = [t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id"))]
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, score double, first_word int, end_word int"
@@ -183,8 +194,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5
         items = _read_items([tuple(r) for r in part.collect()])
         if not len(items.keys):
             continue
-        distinct, where = np.unique(items.keys, return_inverse=True)
-        shared = spark.sparkContext.broadcast(_rare(items, _gram_counts(docs, distinct)[where]))
+        shared = spark.sparkContext.broadcast(_rare(items, _gram_counts(docs, items)))
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             items = shared.value

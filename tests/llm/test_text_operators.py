@@ -154,6 +154,13 @@ def test_copies_in_capitals_are_whole_copies_in_any_alphabet(session):
     assert {(r["doc_id"], r["item_id"], r["score"]) for r in rows} == {(0, 0, 1), (1, 1, 1), (2, 2, 1)}
 
 
+def test_items_of_one_or_two_words_are_found_inside_documents(session):
+    texts = ["The answer was Paris, they said.", "Blue whale", "a whale, not a blue one", "Look: a BLUE whale!", "paris", None]
+    benchmark = session.createDataFrame([(1, "Paris"), (2, "blue whale"), (3, "they said so")], "item_id long, text string")
+    rows = decontaminate.contaminated(_docs(session, texts), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["score"]) for r in rows) == [(0, 1, 1), (1, 2, 1), (3, 2, 1), (4, 1, 1)]
+
+
 def test_alignment_allows_for_missing_and_added_words():
     a = np.array([[1, 2, 3, 4, 5, 6]], np.uint64)
     assert decontaminate.alignment_scores(a, np.array([[9, 1, 2, 3, 8, 4, 5, 6]], np.uint64))[0] == 5.5
