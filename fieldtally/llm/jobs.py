@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.llm import byte_bpe, decontaminate, jaccard, language, lm_score, pages, quality, records, shards, vector_graph
+from fieldtally.llm import byte_bpe, decontaminate, jaccard, language, lm_score, pages, quality, records, sentence_pieces, shards, vector_graph
 from fieldtally.llm.storage import text_session, tokenizer_file
 
 
@@ -57,6 +57,17 @@ def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", "t.n_tokens", "t.ids_sha256", F.col("d").alias("decoded_sha256"))
 
 
+def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with a SentencePiece model, decode the ids again and give digests of both."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    docs = _table(spark, folder, "documents").select("doc_id", sentence_pieces.encode(F.col("text"), model, spark)["ids"].alias("ids"))
+    digests, text = sentence_pieces.id_digests(F.col("ids")), sentence_pieces.decode(F.col("ids"), model, spark)
+    return docs.select("doc_id", digests.alias("t"), F.sha2(F.encode(text, "UTF-8"), 256).alias("decoded_sha256")).select(
+        "doc_id", "t.*", "decoded_sha256"
+    )
+
+
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = _table(spark, folder, "pages").select("page_id", "url", pages.extract_main_text(F.col("html")).alias("text"))
