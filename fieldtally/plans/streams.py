@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.plans import common
 from fieldtally.session import new_workspace, prepare
-from fieldtally.streaming import jobs
+from fieldtally.streaming import jobs, run_scores
 
 
 def _root(spark: SparkSession, root: str | None, label: str) -> str:
@@ -54,3 +54,14 @@ def stream_signup_logins(spark: SparkSession, folder: str, root: str | None = No
     return jobs.stream_signup_logins(
         spark, folder, _root(spark, root, "stream-signups"), glob="signups*.parquet", max_files=max_files
     )
+
+
+def stream_score_across_runs(
+    spark: SparkSession, folder: str, root: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Scores of every run in the ledger: earlier runs as they were when the next one started, the newest one current."""
+    prepare(spark)
+    out = run_scores.stream_score_across_runs(
+        spark, folder, _root(spark, root, "stream-runs"), common.bounds(spark, folder), max_files=max_files
+    )
+    return out.select("run_id", "obs_id", "user_login", "taxon_id", "points", "observed_at")

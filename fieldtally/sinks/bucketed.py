@@ -209,7 +209,9 @@ class KeyedTable:
             held = {int(b): v for b, v in old["buckets"].items()}
         return self._commit(version, out, held, merged.drop(BUCKET).schema)
 
-    def _commit(self, version: int, out: str, held: dict, schema: T.StructType, cleared: Sequence[int] = ()) -> int:
+    def _commit(
+        self, version: int, out: str, held: dict, schema: T.StructType, cleared: Sequence[int] = (), covers: int | None = None
+    ) -> int:
         """Point every bucket written under ``out`` at ``version`` and publish the manifest."""
         written = {int(d.split("=", 1)[1]) for d in list_dirs(self.spark, out) if d.startswith(f"{BUCKET}=")}
         for b in cleared:
@@ -222,6 +224,7 @@ class KeyedTable:
             "bucket_by": self.bucket_by,
             "buckets_total": self.buckets,
             "buckets": {str(b): v for b, v in sorted(held.items())},
+            "covers": covers,
         }
         _write_text(self.spark, f"{self.path}/{_MANIFESTS}/m{version:06d}.json", json.dumps(manifest))
         self._made.add(version)
@@ -256,11 +259,12 @@ class KeyedTable:
             _delete(self.spark, f"{self.path}/{_MANIFESTS}/m{v:06d}.json")
         return left
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> int | None:
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, covers: int | None = None) -> int | None:
         """Replace every stored row of the given groups (``bucket_by`` values) with ``rows``.
 
         ``rows`` must belong to those groups. Only the buckets of the groups are
-        rewritten; a bucket left with no rows is dropped from the manifest.
+        rewritten; a bucket left with no rows is dropped from the manifest. ``covers``
+        is kept in the manifest: the version of another table that the rows were made from.
         """
         old = self.manifest()
         if old is not None:
@@ -284,7 +288,7 @@ class KeyedTable:
         fresh.write.mode("errorifexists").partitionBy(BUCKET).parquet(out)
         self.last_written = written_rows(self.spark, out)
         held = {} if old is None else {int(b): v for b, v in old["buckets"].items()}
-        return self._commit(version, out, held, fresh.drop(BUCKET).schema, cleared=touched)
+        return self._commit(version, out, held, fresh.drop(BUCKET).schema, cleared=touched, covers=covers)
 
     def _all_versions(self) -> list[int]:
         return [int(d[1:]) for d in list_dirs(self.spark, self.path) if d.startswith("v") and d[1:].isdigit()]

@@ -107,8 +107,9 @@ def stream_incremental_scoring(
     by observer, and the run's scores bucketed by observer. A batch touches the
     observers whose records arrived and the observers who held those ids
     before; only their buckets are read and rewritten, and only they are
-    rescored. When a newer run or other bounds apply since the last start, all stored
-    observations are scored once. A score depends on one observer's records alone, so this equals a
+    rescored. The stored scores say which state of the observations they cover; where they
+    are behind (a newer run, other bounds, or bounds used before), all stored observations
+    are scored once at the start. A score depends on one observer's records alone, so this equals a
     full rescore, including a first-of-taxon bonus that moves to a late record.
     """
     observations = KeyedTable(spark, f"{root}/observations", ["obs_id"])
@@ -121,10 +122,15 @@ def stream_incremental_scoring(
         current = by_observer.read_groups(observers)
         if current is not None:
             eligible = scoring.eligible_observations(current.select(*OBSERVATION_COLUMNS), bounds)
-            scores.replace_groups(observers, scoring.score_observations(eligible, run_id))
-
-    if run_id is not None and by_observer.exists() and not scores.exists():
-        rescore(by_observer.read().select("user_login").distinct())
+            scores.replace_groups(observers, scoring.score_observations(eligible, run_id), covers=by_observer.current_version())
+
+    if run_id is not None and by_observer.exists():
+        held = scores.manifest()
+        if held is None or held["covers"] != by_observer.current_version():
+            observers = by_observer.read().select("user_login")
+            if held is not None:
+                observers = observers.union(scores.read().select("user_login"))
+            rescore(observers.distinct())
 
     def handle(batch: DataFrame, epoch: int) -> None:
         versions = latest_per_key(O.slim_versions(batch), ["obs_id"], O.landing_order())
