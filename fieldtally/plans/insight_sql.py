@@ -2,6 +2,7 @@
 
 # Nodes linked through a shared provider account or a shared roster login
 # (compared without case and surrounding spaces); component id = smallest node.
+
 ACCOUNT_LINK_COMPONENTS_SQL = """
 WITH RECURSIVE
 nodes AS (
@@ -24,63 +25,3 @@ comp AS (SELECT node, min(other) AS component_id FROM reach GROUP BY node)
 SELECT c.node AS node_id, c.component_id, s.size
 FROM comp c JOIN (SELECT component_id, count(*) AS size FROM comp GROUP BY component_id) s USING (component_id)
 """
-
-
-def _check(check: str, severity: str, table: str, column: str, message: str, n: str, source: str) -> str:
-    return (
-        f"SELECT '{check}' AS \"check\", '{severity}' AS severity, '{table}' AS \"table\", '{column}' AS \"column\", "
-        f"'{message}' AS message, CAST({n} AS BIGINT) AS n_rows FROM {source}"
-    )
-
-
-def _dups(table: str, key: str, source: str, times: str = "1") -> str:
-    return _check(
-        "duplicate_key", "error", table, key, f"{key} repeats",
-        f"coalesce((SELECT sum(c) FROM (SELECT count(*) AS c FROM {source} GROUP BY {key} HAVING count(*) > 1)), 0) * {times}",
-        "(SELECT 1)",
-    )
-
-
-def _build_audit() -> str:
-    from fieldtally.plans.directory_sql import DIRECTORY_CTE, PLACEHOLDER
-    from fieldtally.plans.scoring_sql import ELIGIBLE_CTE
-
-    runs = "(SELECT count(*) FROM score_runs)"
-    checks = [
-        _check("blank_email", "error", "user_login", "email", "email is null or blank",
-               "count(*) FILTER (WHERE email IS NULL OR length(trim(email)) = 0)", "directory"),
-        *[_check("not_null", "error", "user_login", c, f"{c} is null", f"count(*) FILTER (WHERE {c} IS NULL)", "directory")
-          for c in ("user_id", "email", "provider")],
-        *[_check("not_null", "error", "score_entries_obs", c, f"{c} is null",
-                 f"count(*) FILTER (WHERE {c} IS NULL) * {runs}", "scores") for c in ("user_login", "obs_id")],
-        _check("not_null", "error", "score_entries_obs", "points", "points is null", "0", "(SELECT 1)"),
-        _check("not_null", "error", "score_entries_obs", "run_id", "run_id is null",
-               "count(*) FILTER (WHERE id IS NULL)", "score_runs"),
-        *[_check("not_null", "error", "trip_windows", c, f"{c} is null", f"count(*) FILTER (WHERE {c} IS NULL)", "trip_windows")
-          for c in ("trip_key", "start_date", "end_date")],
-        _dups("user_login", "user_id", "directory"),
-        _dups("score_entries_obs", "run_id,obs_id", "(SELECT '' AS run_id, obs_id FROM scores)", runs),
-        _dups("observations", "obs_id", "current_observations"),
-        _dups("trip_windows", "trip_key", "trip_windows"),
-        _dups("score_runs", "id", "score_runs"),
-        _dups("roster", "id", "roster"),
-        _check("duplicate_email", "error", "user_login", "email", "lower(email) repeats",
-               f"coalesce((SELECT sum(c) FROM (SELECT count(*) AS c FROM directory WHERE email <> {PLACEHOLDER} "
-               "GROUP BY lower(email) HAVING count(*) > 1)), 0)", "(SELECT 1)"),
-        _check("duplicate_snapshot_key", "error", "leaderboard_daily", "user_login,day_utc", "snapshot key repeats", "0",
-               "(SELECT 1)"),
-        _check("multiple_active_accounts", "warning", "identities", "user_id",
-               "roster ids with two or more active inat accounts",
-               "(SELECT count(*) FROM (SELECT user_id FROM identities WHERE provider = 'inat' AND coalesce(active, true) "
-               "GROUP BY user_id HAVING count(*) >= 2))", "(SELECT 1)"),
-    ]
-    body = "\nUNION ALL ".join(checks)
-    return f"""WITH {ELIGIBLE_CTE},{DIRECTORY_CTE},
-scores AS (SELECT * FROM eligible WHERE (SELECT count(*) FROM score_runs) > 0),
-checks AS ({body})
-SELECT * FROM checks WHERE n_rows > 0
-"""
-
-
-# Failing data checks, with this library's table names and messages.
-INTEGRITY_AUDIT_SQL = _build_audit()

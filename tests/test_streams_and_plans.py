@@ -17,7 +17,7 @@ from fieldtally.operators import observations as O
 from fieldtally.plans import common, directory, insight, scoring, trip
 from fieldtally.schemas import OBSERVATION_COLUMNS
 from fieldtally.streaming import jobs
-from tests.conftest import duckdb_rows, normalized
+from tests.conftest import normalized
 
 
 def _landing(src: str, table: str, parts: int, order: str) -> tuple[str, list[str]]:
@@ -157,10 +157,8 @@ def test_grade_model_auc(spark, sf_dir):
 
 
 def test_approximate_boards_within_tolerance(spark, sf_dir):
-    from fieldtally.plans import scoring_sql
-
-    cols, exact = duckdb_rows(sf_dir, scoring_sql.APPROX_DISTINCT_TAXA_BY_USER_SQL)
-    exact = dict(exact)
+    rows = common.observations(spark, sf_dir).where("user_login is not null and taxon_id is not null")
+    exact = dict(rows.groupBy("user_login").agg(F.count_distinct("taxon_id")).collect())
     got = {r["user_login"]: r["approx_distinct_taxa"] for r in insight.approx_distinct_taxa_by_user(spark, sf_dir).collect()}
     assert set(got) == set(exact)
     close = sum(1 for k, v in exact.items() if abs(got[k] - v) <= 0.05 * v)
@@ -198,9 +196,8 @@ def test_fold_keeps_one_row_per_id(spark, odd_dir):
 
 
 def test_daily_observer_estimates_within_tolerance(spark, sf_dir):
-    from fieldtally.plans import scoring_sql
-
-    _, exact = duckdb_rows(sf_dir, scoring_sql.APPROX_DAILY_OBSERVERS_SQL)
+    days = common.observations(spark, sf_dir).where("observed_at is not null").groupBy(F.to_date("observed_at"))
+    exact = days.agg(F.count_distinct("user_login"), F.count_distinct("taxon_id"), F.count(F.lit(1))).collect()
     want = {r[0]: r[1:] for r in exact}
     got = {r["day_utc"]: (r["observers"], r["taxa"], r["obs_count"]) for r in insight.approx_daily_observers(spark, sf_dir).collect()}
     assert set(got) == set(want)
