@@ -106,23 +106,33 @@ def row_number_within(
 
 
 def dense_rank_within(
-    df: DataFrame,
-    partition: Sequence[str],
-    order: Sequence[tuple[str, Column]],
-    name: str = "rank",
-    materialize: bool = True,
+    df: DataFrame, partition: Sequence[str], order: Sequence[tuple[str, Column]], name: str = "rank"
 ) -> DataFrame:
     """Add ``name``: the dense rank of each row's ``order`` values inside its ``partition`` group.
 
-    ``order`` pairs each column name with its sort expression. Equal values
-    (NULLs equal to NULLs) share a rank, as SQL ``dense_rank`` does. Only the
-    distinct key combinations are ranked, then joined back; ``materialize``
-    checkpoints the input first, because both steps read it.
+    ``order`` pairs each column name with its sort expression. Equal values (NULLs equal to NULLs) share a rank, as SQL
+    ``dense_rank`` does. The rows are split into sorted ranges and stored once; a group or a tied value may span several
+    ranges. Ranks are counted inside each range. Where a group runs on from the range before, its values so far are
+    added, less those that go on across a border. At most one group runs on into each range, so that table is tiny.
     """
-    if materialize:
-        df = materialized(df)
-    key_cols = [*partition, *[c for c, _ in order]]
-    distinct = df.select(*key_cols).distinct()
-    ranked = row_number_within(distinct, partition, [e for _, e in order], name=name)
-    left, right = df.alias("l"), ranked.alias("r")
-    return left.join(right, _null_safe_on(left, right, key_cols)).select("l.*", F.col(f"r.{name}"))
+    groups = [F.asc_nulls_first(c) for c in partition]
+    # Rows with equal values may be most of the table: a hash of the whole row spreads them over ranges.
+    keys = [*groups, *(e for _, e in order), F.xxhash64(*df.columns)]
+    ranged = df.repartitionByRange(shuffle_partitions(df.sparkSession), *keys)
+    ranged = materialized(ranged.withColumn("_pid", F.spark_partition_id()))
+    inside = Window.partitionBy("_pid", *partition).orderBy(*(e for _, e in order))
+    ranked = ranged.withColumn("_local", F.dense_rank().over(inside))
+
+    values = F.struct(*(F.col(c) for c, _ in order))
+    spans = ranked.groupBy("_pid", *partition).agg(
+        F.max("_local").alias("_n"), F.min_by(values, "_local").alias("_first"), F.max_by(values, "_local").alias("_last")
+    )
+    across = Window.partitionBy(*partition).orderBy("_pid")
+    goes_on = F.coalesce(F.lead("_first").over(across).eqNullSafe(F.col("_last")), F.lit(False)).cast("int")
+    spans = spans.withColumn("_new", F.col("_n") - goes_on)
+    spans = spans.withColumn("_off", F.sum("_new").over(across.rowsBetween(Window.unboundedPreceding, -1)))
+    carried = spans.where("_off is not null").select("_pid", *partition, "_off")
+    left, right = ranked.alias("l"), F.broadcast(carried).alias("r")
+    joined = left.join(right, _null_safe_on(left, right, ["_pid", *partition]), "left")
+    rank = (F.col("l._local") + F.coalesce(F.col("r._off"), F.lit(0))).cast("long").alias(name)
+    return joined.select(*(F.col(f"l.{c}") for c in df.columns), rank)

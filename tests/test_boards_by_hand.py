@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fieldtally.operators import boards, directory, learn, ranking
@@ -55,6 +56,19 @@ def test_positions_are_gapless_with_columns_outside_the_order(spark, reuse):
         spark.conf.unset("spark.sql.exchange.reuse")
 
 
+@pytest.mark.parametrize("partition", [[], ["g"]])
+def test_dense_ranks_with_most_values_tied_equal_a_plain_window(spark, partition):
+    # Made-up board: nine of ten rows hold 0 or no points, and one group holds most rows.
+    k = F.xxhash64("id")
+    points = F.when(k % 10 == 0, F.pmod(k, F.lit(1000)) + 1).when(k % 7 != 0, 0)
+    rows = spark.range(200_000).select("id", F.when(k % 3 == 0, F.pmod(k, F.lit(50))).alias("g"), points.alias("v"), F.lit("n").alias("w"))
+    order = [("v", F.desc_nulls_last("v")), ("w", F.asc("w"))]
+    found = ranking.dense_rank_within(rows, partition, order, name="r")
+    plain = F.dense_rank().over(Window.partitionBy(*partition).orderBy(*(e for _, e in order))).cast("long")
+    assert found.exceptAll(rows.withColumn("r", plain)).isEmpty()
+    assert found.count() == 200_000
+
+
 def test_pages_with_odd_types_in_other_fields_keep_their_records(spark):
     bodies = ['{"total_results":"5","page":1.5,"results":[{"id":1},{"id":2}]}', '{"results":[{"id":3}', '{"results":"none"}']
     table = spark.createDataFrame([(i, dt.datetime(2025, 1, 1), "scroll", b) for i, b in enumerate(bodies)], "page_id long, fetched_at timestamp, source string, body string")
