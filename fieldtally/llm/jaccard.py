@@ -4,7 +4,8 @@ A document is its set of word shingles. If two sets are similar enough, the rare
 one common order) have a member in common, so only documents that meet in a prefix are compared:
 
 1. Shingles that many documents of a partition share are counted over all documents and come last in that order, so
-   common passages hardly ever make candidates. The order affects speed only; any order gives the same links.
+   common passages hardly ever make candidates. Where a prefix still holds a shingle that very many groups share, such
+   shingles are moved to the end as well and the prefixes are taken again. Any order gives the same links.
 2. Documents with the same set are one. Sets of the same size and prefix form a group, and only groups are joined.
 3. Group pairs are filtered by size, by the place of a shared shingle and by how many they share, then expanded to their members, whose
    whole texts are compared.
@@ -31,7 +32,9 @@ from fieldtally.operators.components import connected
 _COUNTED_AT_ONCE = 1 << 21
 _COMMON_SHINGLES = 1 << 18
 _FILTER_BITS = 24
-_MEMBERS_PER_TASK = 512
+_MEMBERS_PER_TASK = 64
+_CROWDED = 400  # groups that share one shingle of their prefixes
+_REORDERED = 3
 
 
 def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
@@ -71,9 +74,9 @@ def _common(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     return most_frequent(stored(counts, "common-shingles"), _COMMON_SHINGLES)
 
 
-def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _prefixes(docs: DataFrame, size: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """doc_id, n (set size), digests of the set (k1, k2) and of its prefix (p), and the prefix, rarest first."""
-    shared = docs.sparkSession.sparkContext.broadcast(_common(docs, size))
+    shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, counts = shared.value
@@ -100,17 +103,17 @@ def _can_match(percent: int) -> Column:
     return most * (100 + percent) >= percent * (F.col("a.n") + F.col("b.n"))
 
 
-def _promising(pairs: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
-    """The group pairs (a, b) that share enough of their prefixes.
+def _promising(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """The group pairs (a, b) that share enough of their prefixes (gid, n, keys).
 
     A common shingle outside one of the prefixes lies behind the shorter-reaching one, so two sets have at most the
     shared prefix shingles and the rest of the larger remainder in common.
     """
-    mine = postings.select(F.col("gid").alias("a"), "key", F.col("n").alias("n_a"))
-    other = postings.select(F.col("gid").alias("b"), "key", F.col("n").alias("n_b"))
-    shared = pairs.join(mine, "a").join(other, ["b", "key"]).groupBy("a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("both"))
-    behind = F.ceil(F.greatest("n_a", "n_b") * percent / 100) - 1
-    return shared.where((F.col("both") + behind) * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+    mine, other = (prefixes.select(F.col("gid").alias(x), F.struct("n", "keys").alias(f"of_{x}")) for x in "ab")
+    shared = pairs.join(mine, "a").join(other, "b")
+    both = F.size(F.array_intersect("of_a.keys", "of_b.keys"))
+    behind = F.ceil(F.greatest("of_a.n", "of_b.n") * percent / 100) - 1
+    return shared.where((both + behind) * (100 + percent) >= percent * (F.col("of_a.n") + F.col("of_b.n"))).select("a", "b")
 
 
 def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -126,6 +129,13 @@ def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return near.withColumn("maybe", set_bit).drop("slot", "word", "bits")
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is not in ``ids``; only rows that may be dropped are shuffled."""
+    rows = _marked(docs.select("doc_id", F.struct(*docs.columns).alias("row")), ids)
+    kept = rows.where("not maybe").union(rows.where("maybe").join(ids.distinct(), "doc_id", "left_anti"))
+    return kept.select("row.*")
+
+
 def _similar(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The rows of ``pairs`` (a, b) whose whole texts have similar shingle sets."""
 
@@ -156,34 +166,60 @@ def _similar(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Data
     return stored(rows.select("a", "doc_id", "first", "text").mapInPandas(compare, f"a {kind}, b {kind}"), "links")
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs`` (doc_id, text).
+def _joined(one: tuple[np.ndarray, np.ndarray], more: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables of shingles and counts as one."""
+    keys, at = np.unique(np.concatenate([one[0], more[0]]), return_inverse=True)
+    counts = np.zeros(len(keys), np.int64)
+    np.maximum.at(counts, at, np.concatenate([one[1], more[1]]))
+    return keys, counts
 
-    Two documents link when they share at least ``percent`` of the shingles of both; a text with fewer than ``size``
-    words is one shingle. component_id is the smallest doc_id reachable over links. Null texts and texts without words
-    have no shingles and link with nothing, as do rows without a doc_id. doc_id identifies a document: rows that repeat
-    one belong to one component.
+
+def _groups(described: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct sets with their group, and the prefix shingles that at least two groups share.
+
+    Each of those comes with the number of groups and the pivot among them, the one with the fewest rarer shingles.
     """
-    docs = docs.select("doc_id", "text")
-    described = _prefixes(docs, size, percent)
     known = described.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
     sets = known.groupBy("n", "p", "k1", "k2").agg(F.min("doc_id").alias("leader"))
     groups = sets.groupBy("n", "p").agg(F.min("leader").alias("gid"))
     sets = stored(sets.join(groups, ["n", "p"]), "distinct-sets")
 
-    # Shingles in the prefixes of at least two groups.
     first = sets.select("n", "k1", "k2", "p", "leader", "gid")
     copies = known.select("doc_id", "n", "p", "k1", "k2").join(first, ["n", "p", "k1", "k2"]).where("doc_id != gid")
     copies = stored(copies.select("doc_id"), "group-copies")
     marked = _marked(known.select("doc_id", "n", "prefix"), copies)
     single = marked.where("not maybe").union(marked.where("maybe").join(copies, "doc_id", "left_anti"))
     postings = single.select(F.col("doc_id").alias("gid"), "n", F.posexplode("prefix").alias("pos", "key"))
-    postings = postings.withColumn("groups", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("groups > 1").drop("groups")
-    postings = stored(postings, "shared-shingles")
+    same_key = Window.partitionBy("key")
+    postings = postings.withColumn("groups", F.count(F.lit(1)).over(same_key))
+    postings = postings.withColumn("pivot", F.min(F.struct("pos", "n", "gid")).over(same_key))
+    return sets, stored(postings.where("groups > 1"), "shared-shingles")
 
-    pivots = postings.groupBy("key").agg(F.min(F.struct("pos", "n", "gid")).alias("v")).select("key", "v.*")
-    met = postings.alias("b").join(pivots.alias("a"), "key").where((F.col("a.gid") != F.col("b.gid")) & _can_match(percent))
-    met = _promising(met.select(F.col("a.gid").alias("a"), F.col("b.gid").alias("b")).distinct(), postings, percent)
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``docs`` (doc_id, text).
+
+    Two documents link when they share at least ``percent`` of the shingles of both; a text with fewer than ``size``
+    words is one shingle. component_id is the smallest doc_id reachable over links. Null texts and texts without words
+    have no shingles and link with nothing, as do rows without a doc_id. doc_id identifies a document: rows that repeat
+    one belong to one component.
+    """
+    docs = docs.select("doc_id", "text")
+    common = _common(docs, size)
+    for turn in range(_REORDERED):
+        described = _prefixes(docs, size, percent, common)
+        sets, postings = _groups(described)
+        crowded = postings.where(F.col("groups") > _CROWDED).groupBy("key").agg(F.first("groups").alias("n"))
+        crowded = most_frequent(crowded, _COMMON_SHINGLES)
+        # Near copies share all their shingles in any order, so those that are last already stay where they are.
+        if turn == _REORDERED - 1 or looked_up(crowded[0], common[0])[1].all():
+            break
+        common = _joined(common, crowded)
+
+    prefixes = stored(postings.groupBy("gid").agg(F.first("n").alias("n"), F.collect_list("key").alias("keys")), "shared-prefixes")
+    met = postings.select(F.struct("gid", "n", "pos").alias("b"), F.col("pivot").alias("a"))
+    met = met.where((F.col("a.gid") != F.col("b.gid")) & _can_match(percent))
+    met = _promising(met.select(F.col("a.gid").alias("a"), F.col("b.gid").alias("b")).distinct(), prefixes, percent)
     pairs = met.join(sets, met["b"] == sets["gid"]).select("a", F.col("leader").alias("b"))
     pairs = stored(pairs.union(sets.where("leader != gid").select("gid", "leader")).distinct(), "pivot-pairs")
     labels = stored(connected(_similar(docs, pairs, size, percent)), "labels")
@@ -191,14 +227,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     # Candidates between components that the pivots did not join.
     placed = sets.join(labels, sets["leader"] == labels["node"], "left")
     placed = stored(placed.select("gid", "leader", F.coalesce("label", "leader").alias("label")), "placed-sets")
-    open_keys = postings.join(placed, "gid")
-    several = open_keys.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    open_keys = open_keys.join(several.select("key"), "key", "left_semi")
+    same_key = Window.partitionBy("key")
+    open_keys = postings.select("key", "gid", "n", "pos").join(placed, "gid")
+    open_keys = open_keys.withColumn("low", F.min("label").over(same_key)).withColumn("high", F.max("label").over(same_key))
+    open_keys = open_keys.where("low < high").drop("low", "high")
     apart = F.col("a.label") < F.col("b.label")
     across = open_keys.alias("a").join(open_keys.alias("b"), "key").where(apart & _can_match(percent))
     across = across.select(F.col("a.gid").alias("a"), F.col("b.gid").alias("b"), F.col("a.leader").alias("x"), F.col("b.leader").alias("y"))
     across = stored(across.distinct(), "open-groups")
-    good = _promising(across.select("a", "b").distinct(), postings, percent)
+    good = _promising(across.select("a", "b").distinct(), prefixes, percent)
     across = across.join(good, ["a", "b"]).select(F.col("x").alias("a"), F.col("y").alias("b"))
     split = placed.groupBy("gid").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     split = placed.join(split.select("gid"), "gid", "left_semi")

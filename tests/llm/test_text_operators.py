@@ -306,3 +306,22 @@ def test_nearest_vectors_agree_with_brute_force(session):
     copies = [i for i, _ in found[0] if 100 <= i < 160]
     assert copies and copies == list(range(100, 100 + len(copies)))
     assert vector_graph.nearest(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_a_footer_that_many_documents_share_makes_few_candidates(session, monkeypatch):
+    """Also where the table of common shingles does not know it at first."""
+    monkeypatch.setattr(jaccard, "_common", lambda docs, size: (np.empty(0, np.uint64), np.empty(0, np.int64)))
+    monkeypatch.setattr(jaccard, "_CROWDED", 50)
+    compared, similar = [], jaccard._similar
+    monkeypatch.setattr(jaccard, "_similar", lambda docs, pairs, *rest: compared.append(pairs.count()) or similar(docs, pairs, *rest))
+    footer = " ".join(f"legal{i}" for i in range(12))
+    texts = [" ".join(f"w{i}x{j}" for j in range(30)) + " " + footer for i in range(400)]
+    found = jaccard.near_duplicates(_docs(session, [*texts, texts[0] + " end"])).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {**{i: i for i in range(400)}, 400: 0}
+    assert sum(compared) < 400
+
+
+def test_rows_are_dropped_by_id_whatever_their_columns(session):
+    rows = session.createDataFrame([(1, "a", 0), (2, "b", 1), (None, "c", 2), (2, "d", 3)], "doc_id long, word string, maybe int")
+    left = jaccard.without(rows, session.createDataFrame([(2,), (2,), (None,)], "doc_id long"))
+    assert left.columns == rows.columns and {r["word"] for r in left.collect()} == {"a", "c"}
