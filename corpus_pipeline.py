@@ -1,7 +1,7 @@
 """From raw documents to token ids: the stages that prepare a training corpus, in order.
 
 Each stage takes (spark, docs, tables_dir) and returns the documents it keeps, with all columns of its input; the last
-one returns token ids. ``run`` writes every stage's result to shared storage and hands it to the next.
+one returns token ids. Documents without text or without letters are in no language, so the second stage drops them. ``run`` writes every stage's result to shared storage and hands it to the next.
 """
 
 from __future__ import annotations
@@ -38,14 +38,14 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """Keep one document of each group of near duplicates, the one with the smallest id."""
     text_session(spark)
     groups = stored(jaccard.near_duplicates(docs), "duplicate-groups")
-    return docs.join(groups.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return jaccard.without(docs, groups.where("component_id != doc_id").select("doc_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     benchmark = text_session(spark).read.parquet(f"{tables_dir}/benchmark.parquet")
     leaks = stored(decontaminate.contaminated(docs, benchmark), "leaks")
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return jaccard.without(docs, leaks.select("doc_id"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
