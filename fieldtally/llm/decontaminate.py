@@ -1,9 +1,10 @@
 """Benchmark items inside training documents, exact, edited or paraphrased.
 
-The n-grams of an item that occur in documents are seeds; of those that many items share, only the rarest by their
-counts over all documents. Where several seeds of one item occur in a document at about the right distances, the passage
-there is aligned with the item word by word (Smith-Waterman), and the alignment's score as a share of a perfect one
-decides. Benchmark items are handled in blocks of bounded size, each against all documents.
+The n-grams of an item that occur in any document are its seeds; most are rare, and those in no document are left out.
+Around every seed found in a document, the passage that a copy could take up is aligned with the item word by word
+(Smith-Waterman), if it holds enough of the item's words at all. The alignment's score as a share of a perfect one decides.
+So a copy above the limit that still shares one n-gram is found, whatever other items and copies there are. Benchmark
+items are handled in blocks of bounded size, each against all documents.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.llm.storage import looked_up
-from fieldtally.llm.text import Words, chunks, shingles, words
+from fieldtally.llm.text import Words, chunks, mixed, shingles, words
 
 GRAM = 3
 _BLOCK_ITEMS = 20_000
-_FEW_PLACES = 100
 _MISMATCH = _GAP = 0.5
 _ALIGNED_AT_ONCE = 1 << 20
+_HITS_AT_ONCE = 1 << 19
 
 
 class Items(NamedTuple):
@@ -63,21 +64,10 @@ def _runs(w: Words, items: Items) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([keys for keys, _ in found]), np.concatenate([at for _, at in found])
 
 
-def _rare(items: Items, counts: np.ndarray, least: int = 8) -> Items:
-    """Keep the n-grams that can lead to a copy at little cost; those in no document can lead to none.
-
-    An n-gram of at most ``_FEW_PLACES`` places in the items stays however often it occurs, because an edited copy
-    holds just the commoner n-grams where whole copies or other edits exist too. Of each item's n-grams the rarer half
-    stays in any case, ``least`` at least.
-    """
+def _live(items: Items, counts: np.ndarray) -> Items:
+    """Keep the n-grams that occur in documents."""
     live = np.flatnonzero(counts)
-    order = live[np.lexsort((items.place[live], counts[live], items.item[live]))]
-    item = items.item[order]
-    grams = np.bincount(item, minlength=len(items.sizes))
-    rank = np.arange(len(item)) - (np.cumsum(grams) - grams)[item]
-    places = np.searchsorted(items.keys, items.keys[order], "right") - np.searchsorted(items.keys, items.keys[order], "left")
-    chosen = np.sort(order[(places <= _FEW_PLACES) | (rank < np.maximum(least, (grams + 1) // 2)[item])])
-    return items._replace(keys=items.keys[chosen], item=items.item[chosen], place=items.place[chosen])
+    return items._replace(keys=items.keys[live], item=items.item[live], place=items.place[live])
 
 
 def _gram_counts(docs: DataFrame, items: Items) -> np.ndarray:
@@ -102,30 +92,66 @@ def _gram_counts(docs: DataFrame, items: Items) -> np.ndarray:
     return out[where]
 
 
-def _passages(w: Words, items: Items) -> np.ndarray:
-    """Candidate rows (text, item, first word, end) where enough seeds of an item lie near one diagonal."""
+def _ranges(hits: np.ndarray, at: np.ndarray, longest: int) -> Iterator[slice]:
+    """Ranges of seed positions (ascending ``at``) with a bounded number of hits.
+
+    Neighbours overlap by more than a copy of the longest item takes up, so every copy lies whole in one of them.
+    """
+    total = np.cumsum(hits)
+    start = 0
+    while start < len(at):
+        before = int(total[start - 1]) if start else 0
+        end = max(start + 1, int(np.searchsorted(total, before + _HITS_AT_ONCE, "right")))
+        last = int(np.searchsorted(at, at[end - 1] + 3 * longest, "right"))
+        yield slice(start, last)
+        start = end if last < len(at) else last
+
+
+def _passages(w: Words, items: Items, least: float) -> Iterator[np.ndarray]:
+    """Candidate rows (text, item, first word, end): where copies with a seed could lie."""
     keys, at = _runs(w, items)
     low, high = np.searchsorted(items.keys, keys, "left"), np.searchsorted(items.keys, keys, "right")
-    n = high - low
-    hit = np.repeat(at, n)
-    seed = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
-    text, item, diagonal = w.text[hit], items.item[seed], hit - items.place[seed]
-    order = np.lexsort((diagonal, item, text))
-    text, item, diagonal = text[order], item[order], diagonal[order]
-    if not len(text):
-        return np.empty((0, 4), np.int64)
-    slack = np.maximum(3, items.sizes // 4)[item]
-    new = np.ones(len(text), bool)
-    new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (np.diff(diagonal) > slack[1:])
-    start = np.flatnonzero(new)
-    end = np.append(start[1:], len(text))
-    seeds = np.bincount(items.item, minlength=len(items.sizes))[item[start]]
-    enough = end - start >= np.where(seeds >= 6, 2, 1)
-    start, end = start[enough], end[enough]
+    found = np.flatnonzero(high > low)
+    found = found[np.argsort(at[found], kind="stable")]
+    at, low, n = at[found], low[found], (high - low)[found]
     first = np.cumsum(w.per_text) - w.per_text
-    begin = np.maximum(diagonal[start] - slack[start], first[text[start]])
-    stop = np.minimum(diagonal[end - 1] + items.sizes[item[start]] + slack[start], (first + w.per_text)[text[start]])
-    return np.stack([text[start], item[start], begin, stop], axis=1)
+    for part in _ranges(n, at, int(items.sizes.max(initial=0))):
+        m = n[part]
+        hit = np.repeat(at[part], m)
+        seed = np.arange(m.sum()) - np.repeat(np.cumsum(m) - m, m) + np.repeat(low[part], m)
+        text, item, diagonal = w.text[hit], items.item[seed], hit - items.place[seed]
+        order = np.lexsort((diagonal, item, text))
+        text, item, diagonal = text[order], item[order], diagonal[order]
+        new = np.ones(len(text), bool)
+        new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (np.diff(diagonal) > np.maximum(3, items.sizes // 4)[item[1:]])
+        start = np.flatnonzero(new)
+        end = np.append(start[1:], len(text))
+        # More words than these between matching ones cost more than the whole item can score above the limit.
+        size = items.sizes[item[start]]
+        slack = np.floor((1 - least) / _GAP * size).astype(np.int64)
+        begin = np.maximum(diagonal[start] - slack, first[text[start]])
+        stop = np.minimum(diagonal[end - 1] + size + slack, (first + w.per_text)[text[start]])
+        yield _with_common_words(np.stack([text[start], item[start], begin, stop], axis=1), w, items, least)
+
+
+def _spread(start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of the given stretches, and the stretch of each."""
+    owner = np.repeat(np.arange(len(size)), size)
+    return np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(start, size), owner
+
+
+def _with_common_words(rows: np.ndarray, w: Words, items: Items, least: float) -> np.ndarray:
+    """The candidates whose passage holds as many of the item's words as the limit needs, in any order."""
+    first, kept = np.cumsum(items.sizes) - items.sizes, []
+    length = rows[:, 3] - rows[:, 2] + items.sizes[rows[:, 1]]
+    cuts = np.flatnonzero(np.diff(np.cumsum(length) // _ALIGNED_AT_ONCE, prepend=-1))
+    for part in np.split(rows, cuts[1:]):
+        at, owner = _spread(part[:, 2], part[:, 3] - part[:, 2])
+        mine, of = _spread(first[part[:, 1]], items.sizes[part[:, 1]])
+        salt = mixed(np.arange(1, len(part) + 1, dtype=np.uint64))
+        there = np.isin(items.hashes[mine] ^ salt[of], w.hashes[at] ^ salt[owner])
+        kept.append(part[np.bincount(of[there], minlength=len(part)) >= least * items.sizes[part[:, 1]]])
+    return np.concatenate(kept)
 
 
 def alignment_scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -154,11 +180,16 @@ def _padded(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarr
 
 def _matches(w: Words, items: Items, least: float) -> list[tuple[int, int, float, int, int]]:
     """(text, item, score, first word, end) of the passages that align well enough, the best of each text and item."""
-    found = _passages(w, items)
-    found = found[np.argsort(found[:, 3] - found[:, 2], kind="stable")]
+    best: dict[tuple[int, int], tuple[float, int, int]] = {}
+    for found in _passages(w, items, least):
+        _align(found[np.argsort(found[:, 3] - found[:, 2], kind="stable")], w, items, least, best)
+    return [(*key, *value) for key, value in sorted(best.items())]
+
+
+def _align(found: np.ndarray, w: Words, items: Items, least: float, best: dict[tuple[int, int], tuple[float, int, int]]) -> None:
+    """Align the candidates, sorted by length, and take those that score enough into ``best``."""
     first_word = np.cumsum(items.sizes) - items.sizes
     start_of = np.cumsum(w.per_text) - w.per_text
-    best: dict[tuple[int, int], tuple[float, int, int]] = {}
     at = 0
     while at < len(found):
         # Passages of like length go together, as many as fit the memory set aside for them.
@@ -173,7 +204,6 @@ def _matches(w: Words, items: Items, least: float) -> list[tuple[int, int, float
         for (text, i, a, b), s in zip(part[scores >= least].tolist(), scores[scores >= least].tolist(), strict=True):
             if (text, i) not in best or best[text, i][0] < s:
                 best[text, i] = (s, a - int(start_of[text]), b - int(start_of[text]))
-    return [(*key, *value) for key, value in sorted(best.items())]
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5) -> DataFrame:
@@ -194,7 +224,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5
         items = _read_items([tuple(r) for r in part.collect()])
         if not len(items.keys):
             continue
-        shared = spark.sparkContext.broadcast(_rare(items, _gram_counts(docs, items)))
+        shared = spark.sparkContext.broadcast(_live(items, _gram_counts(docs, items)))
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             items = shared.value

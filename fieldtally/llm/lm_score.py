@@ -24,6 +24,8 @@ FREQUENT = 2048
 _COMMON_WORDS = 200_000
 _COUNTED_AT_ONCE = 1 << 22
 _TOKENS_AT_ONCE = 1 << 21
+_SUMS = 4
+_RATE = 0.0042
 _END = np.uint64(0x5851F42D4C957F2D)
 
 # Kind of ending by a word's last byte: letters, then bytes of other scripts, then signs and digits.
@@ -131,19 +133,25 @@ def _train(docs: DataFrame, v: Vocabulary, first_texts: int) -> RecurrentModel:
                 kept.append(tokens)
                 n += len(tokens)
                 if n >= _TOKENS_AT_ONCE:
-                    seen += mine.train(kept, 0, rate=0.003)
+                    seen += mine.train(kept, 0, rate=_RATE)
                     kept, n = [], 0
-        seen += mine.train(kept, 0, rate=0.003)
+        seen += mine.train(kept, 0, rate=_RATE)
         if seen:
             yield pd.DataFrame({"weights": [mine.flat()], "tokens": [seen]})
 
     parts = docs.select("text").mapInPandas(learn, "weights array<float>, tokens long")
-    parts = parts.select("tokens", F.posexplode("weights").alias("at", "w"))
-    mean = parts.groupBy("at").agg((F.sum(F.col("w").cast("double") * F.col("tokens")) / F.sum("tokens")).alias("w")).toArrow()
-    if mean.num_rows:
-        flat = np.empty(mean.num_rows)
-        flat[mean["at"].to_numpy()] = mean["w"].to_numpy()
-        model.load(flat)
+    def added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, tokens = 0.0, 0
+        for batch in batches:
+            for weights, n in zip(batch["weights"], batch["tokens"], strict=True):
+                total, tokens = total + weights.astype(np.float64) * n, tokens + n
+        if tokens:
+            yield pd.DataFrame({"total": [total], "tokens": [tokens]})
+
+    # The partitions' weights are added up in a few tasks, so that the driver gets as many arrays whatever their number.
+    sums = parts.repartition(_SUMS).mapInPandas(added, "total array<double>, tokens long").collect()
+    if sums:
+        model.load(np.sum([np.array(r["total"]) for r in sums], axis=0) / sum(r["tokens"] for r in sums))
     return model
 
 

@@ -64,7 +64,7 @@ class RecurrentModel:
         frequent = tokens < self.vocabulary
         kind = np.where(frequent, ENDINGS + tokens // CLASS_WORDS, tokens - self.vocabulary)
         rows = np.arange(len(h))
-        p, logs = _log_softmax(h @ self.classes, rows, kind)
+        p, logs = _log_softmax(h @ self.classes, rows, kind, learn)
         grads = {}
         if learn:
             p[rows, kind] -= 1
@@ -77,7 +77,7 @@ class RecurrentModel:
             if a < b:
                 at = order[a:b]
                 mine, word = h[at], tokens[at] % CLASS_WORDS
-                p, own = _log_softmax(mine @ self.words[g], np.arange(b - a), word)
+                p, own = _log_softmax(mine @ self.words[g], np.arange(b - a), word, learn)
                 logs[at] += own
                 if learn:
                     p[np.arange(b - a), word] -= 1
@@ -85,7 +85,7 @@ class RecurrentModel:
                     back[at] += p @ self.words[g].T
         return logs, grads, back[:, :-1] if learn else None
 
-    def train(self, documents: Sequence[np.ndarray], start: int, rate: float = 0.01, lanes: int = 128) -> int:
+    def train(self, documents: Sequence[np.ndarray], start: int, rate: float = 0.01, lanes: int = 256) -> int:
         """One pass of truncated backpropagation over documents (arrays of token numbers); returns the tokens seen."""
         if not documents:
             return 0
@@ -103,33 +103,44 @@ class RecurrentModel:
             h, grads = self._window(tokens, given, keep[:, :, None].astype(np.float32), h)
             for name, g in grads.items():
                 g /= tokens.shape[1]
-                memory[name] = 0.98 * memory[name] + 0.02 * g * g
-                setattr(self, name, getattr(self, name) - rate * g / (np.sqrt(memory[name]) + 1e-4))
+                m = memory[name]
+                m *= 0.98
+                m += 0.02 * g * g
+                g *= rate
+                g /= np.sqrt(m) + np.float32(1e-4)
+                setattr(self, name, getattr(self, name) - g)
         return len(stream)
 
     def _window(self, tokens, given, keep, h) -> tuple[np.ndarray, dict]:
-        gates, saved, states = self.inputs[given], [], []
-        for x, k in zip(gates, keep, strict=True):
-            h = h * k
-            out, *rest = self._step(x, h)
-            saved.append((h, *rest))
+        gates, k, states = self.inputs[given], self.hidden, []
+        # The state before each step and the step's z, r, new state and inner candidate.
+        saved = np.empty((5, *gates.shape[:2], k), np.float32)
+        for t in range(len(gates)):
+            h = h * keep[t]
+            out, *rest = self._step(gates[t], h)
+            saved[0, t] = h
+            for i, x in enumerate(rest, start=1):
+                saved[i, t] = x
             states.append(out)
             h = out
         _, grads, back = self._output(np.concatenate(states), tokens.ravel(), True)
-        back = back.reshape(len(tokens), -1, self.hidden)
-        inputs = np.empty_like(gates)
-        grads["state"] = np.zeros_like(self.state)
+        back = back.reshape(len(tokens), -1, k)
+        held, z, r, new, inner = saved
+        stays = 1 - z
+        by_new, by_z, by_r = z * (1 - new * new), (new - held) * z * stays, inner * r * (1 - r)
+        inputs, inside = np.empty_like(gates), np.empty_like(gates)
         later = np.zeros_like(h)
         for t in range(len(tokens) - 1, -1, -1):
-            held, z, r, new, inner = saved[t]
-            later = later + back[t]
-            d_new = later * z * (1 - new * new)
-            d_z = later * (new - held) * z * (1 - z)
-            d_r = d_new * inner * r * (1 - r)
-            inputs[t] = np.concatenate([d_z, d_r, d_new], axis=1)
-            d_inner = np.concatenate([d_z, d_r, d_new * r], axis=1)
-            grads["state"] += held.T @ d_inner
-            later = (later * (1 - z) + d_inner @ self.state.T) * keep[t]
+            later += back[t]
+            row = inputs[t]
+            d_new = later * by_new[t]
+            row[:, :k] = later * by_z[t]
+            row[:, k : 2 * k] = d_new * by_r[t]
+            row[:, 2 * k :] = d_new
+            inside[t, :, : 2 * k] = row[:, : 2 * k]
+            inside[t, :, 2 * k :] = d_new * r[t]
+            later = (later * stays[t] + inside[t] @ self.state.T) * keep[t]
+        grads["state"] = held.reshape(-1, k).T @ inside.reshape(-1, 3 * k)
         flat = given.ravel()
         order = np.argsort(flat, kind="stable")
         first = np.flatnonzero(np.diff(flat[order], prepend=-1))
@@ -192,11 +203,12 @@ class RecurrentModel:
         return out
 
 
-def _log_softmax(z: np.ndarray, rows: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities, and the log probability of one entry of each row."""
+def _log_softmax(z: np.ndarray, rows: np.ndarray, at: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities (if ``learn``), and the log probability of one entry of each row."""
     z -= z.max(axis=1, keepdims=True)
     chosen = z[rows, at]
     np.exp(z, out=z)
-    total = z.sum(axis=1)
-    z /= total[:, None]
+    total = z @ np.ones(z.shape[1], z.dtype)
+    if learn:
+        z /= total[:, None]
     return z, chosen - np.log(total)
