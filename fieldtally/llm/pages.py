@@ -17,10 +17,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Comments, elements whose content is not markup, declarations, and tags with quoted attributes.
+# Comments, elements whose content is not markup, declarations, and tags. A quote opens a value only after an equals sign.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?>=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -61,6 +61,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]
     """
     blocks, parts = [], []
     doubtful: dict[int, bool] = {}  # numbers of forms and elements named like surroundings; whether named like replies
+    articles: set[int] = set()
     titled: set[int] = set()  # numbers of the elements around a main heading or main element
     stack: list[tuple[str, int, bool]] = []  # name, number, whether its text is left out
     at = number = 0
@@ -71,7 +72,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]
         if text and not (stack and stack[-1][2]):
             containers = tuple(n for name, n, _ in stack if name in _CONTAINERS)
             path = tuple(name for name, _, _ in stack if name not in _INLINE)
-            blocks.append((path, containers, text, [n for _, n, _ in stack if n in doubtful]))
+            blocks.append((path, containers, text, [n for _, n, _ in stack]))
 
     for m in _MARKUP.finditer(page):
         parts.append(page[at : m.start()])
@@ -105,12 +106,18 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]
             never = name in _NEVER or name == "header" and not inside & {"article", "main"}
             if name == "form" or words and name not in ("html", "body", "article", "main"):
                 doubtful[number] = bool(words & _REPLIES)
+            elif name == "article":
+                articles.add(number)
+                if words & _REPLIES:
+                    doubtful[number] = True
             if name in ("h1", "main"):
                 titled.update(n for _, n, _ in stack)
             stack.append((name, number, never or bool(stack and stack[-1][2])))
     parts.append(page[at:])
     flush()
-    left_out = _surroundings([(len(text), within) for _, _, text, within in blocks], doubtful, titled)
+    # An article named like replies is one only beside, or in, an article with the main heading.
+    doubtful = {n: replies for n, replies in doubtful.items() if n not in articles or titled & articles - {n}}
+    left_out = _surroundings([(len(text), [n for n in within if n in doubtful]) for _, _, text, within in blocks], doubtful, titled)
     return [(path, containers, text) for path, containers, text, within in blocks if left_out.isdisjoint(within)]
 
 

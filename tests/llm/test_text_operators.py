@@ -325,3 +325,21 @@ def test_rows_are_dropped_by_id_whatever_their_columns(session):
     rows = session.createDataFrame([(1, "a", 0), (2, "b", 1), (None, "c", 2), (2, "d", 3)], "doc_id long, word string, maybe int")
     left = jaccard.without(rows, session.createDataFrame([(2,), (2,), (None,)], "doc_id long"))
     assert left.columns == rows.columns and {r["word"] for r in left.collect()} == {"a", "c"}
+
+
+def test_a_stray_quote_in_a_tag_hides_no_text():
+    text = [f"Paragraph {i} of the article, with some words." for i in range(6)]
+    body = "".join(f"<p>{t}</p>" for t in text)
+    page = f'<body><article><img alt="5" pipe">{body}<img alt="6" pipe"></article></body>'
+    assert pages.main_text(page) == "\n\n".join(text)
+    assert pages.main_text(page.replace('<img alt="6" pipe">', "")) == "\n\n".join(text)
+    assert pages.main_text(f"<body><article>{body}<a title='a > b' x" + "='' " * 5000).startswith("\n\n".join(text))
+
+
+def test_reader_comments_in_articles_of_their_own_are_left_out():
+    text = "<h1>Title</h1><p>The article has a sentence, and another one.</p>"
+    reply = '<article class="comment" id="c1"><p>I have read this, and I agree with all of it.</p></article>'
+    for page in (f"<main><article>{text}</article>{reply}</main>", f"<main><article>{text}{reply}</article></main>"):
+        assert pages.main_text(f"<body>{page}</body>") == "Title\n\nThe article has a sentence, and another one."
+    # An article about comments, alone on its page, stays.
+    assert "agree" in pages.main_text(f"<body><main>{reply}</main></body>")
