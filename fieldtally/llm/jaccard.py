@@ -109,7 +109,8 @@ def _promising(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame
     A common shingle outside one of the prefixes lies behind the shorter-reaching one, so two sets have at most the
     shared prefix shingles and the rest of the larger remainder in common.
     """
-    mine, other = (prefixes.select(F.col("gid").alias(x), F.struct("n", "keys").alias(f"of_{x}")) for x in "ab")
+    # The arrays grow with the data: merged joins keep them out of the driver, which would build a broadcast table of them.
+    mine, other = (prefixes.select(F.col("gid").alias(x), F.struct("n", "keys").alias(f"of_{x}")).hint("merge") for x in "ab")
     shared = pairs.join(mine, "a").join(other, "b")
     both = F.size(F.array_intersect("of_a.keys", "of_b.keys"))
     behind = F.ceil(F.greatest("of_a.n", "of_b.n") * percent / 100) - 1
