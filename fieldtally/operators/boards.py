@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions import columns as X
 from fieldtally.operators.ranking import dense_rank_within, global_index, row_number_within
+from fieldtally.sources.tables import select_rows
 
 SUM_POINTS = "decimal(28,4)"
 
@@ -22,7 +23,7 @@ def _topk(df: DataFrame, order: list[Column], k: int, cols: list[str]) -> DataFr
     Planned as a take-ordered (a partial top-k in every task, then one merge of
     at most k rows per task), so only the k kept rows are ranked.
     """
-    top = df.orderBy(*order).limit(k)
+    top = select_rows(df, order=order, limit=k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), *cols)
 
 

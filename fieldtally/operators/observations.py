@@ -17,6 +17,7 @@ from fieldtally.functions import columns as X
 from fieldtally.operators.normalize import slim_columns
 from fieldtally.operators.ranking import global_index
 from fieldtally.schemas import OBSERVATION_COLUMNS
+from fieldtally.sources.tables import select_rows
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -54,7 +55,7 @@ def current_observations(feed: DataFrame) -> DataFrame:
 def keyset_page(obs: DataFrame, cursor: int | None = None, n: int = 100) -> DataFrame:
     """The ``n`` largest ids strictly below ``cursor`` (all ids when it is None), newest first."""
     rows = obs if cursor is None else obs.where(F.col("obs_id") < F.lit(cursor))
-    top = rows.orderBy(F.desc("obs_id")).limit(n)
+    top = select_rows(rows, order=[F.desc("obs_id")], limit=n)
     return top.select(
         F.row_number().over(Window.orderBy(F.desc("obs_id"))).cast("int").alias("position"),
         "obs_id",

@@ -18,6 +18,7 @@ from fieldtally.functions import columns as X
 from fieldtally.operators import filters
 from fieldtally.operators.ranking import row_number_within
 from fieldtally.schemas import POINTS
+from fieldtally.sources.tables import select_rows
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ def latest_run_id(runs: DataFrame) -> str | None:
 
 def recent_runs(runs: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` newest ledger rows with a 1-based position (a top-k: at most k rows are ranked)."""
-    top = runs.orderBy(*run_order()).limit(k)
+    top = select_rows(runs, order=run_order(), limit=k)
     return top.select(
         F.row_number().over(Window.orderBy(*run_order())).cast("int").alias("position"),
         "id",

@@ -64,11 +64,16 @@ def current_observations(spark: SparkSession, folder: str, target: str | None =
 def expire_old_versions(spark: SparkSession, folder: str, keep: int = 2, target: str | None = None) -> DataFrame:
     """Load the feed month by month, keep the newest ``keep`` versions of the table and free the storage of the others.
 
-    Returns the rows of every remaining version; version 1 is the newest.
+    A table that exists takes only what has landed since its last load, so a repeated run changes nothing. Returns the
+    rows of every remaining version; version 1 is the newest.
     """
     prepare(spark)
-    feed = _feed(spark, folder)
+    whole = feed = _feed(spark, folder)
     table = KeyedTable(spark, target or f"{new_workspace(spark, 'retention')}/observations", ["obs_id"])
+    held = table.read()
+    loaded = None if held is None else held.agg(F.max("fetched_at")).first()[0]
+    if loaded is not None:
+        feed = whole.where(F.col("fetched_at") > F.lit(loaded))
     month = F.trunc(F.to_date("fetched_at"), "month")
     for (start,) in feed.select(month.alias("month")).distinct().orderBy("month").collect():
         first = F.lit(start.isoformat()).cast("timestamp")
@@ -76,7 +81,7 @@ def expire_old_versions(spark: SparkSession, folder: str, keep: int = 2, target:
         landed = feed.where((F.col("fetched_at") >= first) & (F.col("fetched_at") < after))
         table.upsert(O.slim_versions(landed), O.landing_order(), O.not_older)
     if not table.exists():
-        table.upsert(O.slim_versions(feed), O.landing_order())
+        table.upsert(O.slim_versions(whole), O.landing_order())
     table.keep_newest(keep)
     shown = ["obs_id", "user_login", "taxon_id", "updated_at", "quality_grade"]
     kept = [

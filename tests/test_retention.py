@@ -65,3 +65,10 @@ def test_remaining_months_equal_a_fold_of_the_feed(spark, request, folder):
         assert mine.count() == want.count() > 0
         assert mine.exceptAll(want).isEmpty()
     assert got.agg(F.max("version")).first()[0] == min(2, len(months))
+
+
+def test_a_repeated_run_changes_nothing(spark, sf_dir, tmp_path):
+    first = feed.expire_old_versions(spark, sf_dir, target=f"{tmp_path}/t")
+    rows, versions = _rows(first), KeyedTable(spark, f"{tmp_path}/t", ["obs_id"]).versions()
+    assert _rows(feed.expire_old_versions(spark, sf_dir, target=f"{tmp_path}/t")) == rows
+    assert KeyedTable(spark, f"{tmp_path}/t", ["obs_id"]).versions() == versions

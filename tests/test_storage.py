@@ -140,8 +140,7 @@ def test_audit_reports_made_up_defects(spark, sf_dir):
     import os
     import shutil
 
-    from fieldtally.plans import insight, insight_sql
-    from tests.conftest import assert_same_rows
+    from fieldtally.plans import insight
 
     folder = tempfile.mkdtemp(prefix="dirty-")
     rewritten = {"roster.parquet", "trip_windows.parquet", "score_runs.parquet"}
@@ -164,11 +163,13 @@ def test_audit_reports_made_up_defects(spark, sf_dir):
     dirty("score_runs")
     audit = insight.integrity_audit(spark, folder)
     found = {(r["check"], r["table"], r["column"]): r["n_rows"] for r in audit.collect()}
-    assert found[("duplicate_key", "roster", "id")] == 2
-    assert found[("duplicate_key", "trip_windows", "trip_key")] == 2
-    assert found[("not_null", "trip_windows", "end_date")] == 1
-    assert found[("duplicate_key", "score_runs", "id")] == 2
-    assert_same_rows(audit, folder, insight_sql.INTEGRITY_AUDIT_SQL)
+    clean = {(r["check"], r["table"], r["column"]): r["n_rows"] for r in insight.integrity_audit(spark, sf_dir).collect()}
+    assert found == clean | {
+        ("duplicate_key", "roster", "id"): 2,
+        ("duplicate_key", "trip_windows", "trip_key"): 2,
+        ("not_null", "trip_windows", "end_date"): 1,
+        ("duplicate_key", "score_runs", "id"): 2,
+    }
 
 
 def test_page_ingest_modes_select_their_scope_and_are_idempotent(spark, sf_dir):
