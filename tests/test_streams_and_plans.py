@@ -157,7 +157,7 @@ def test_grade_model_auc(spark, sf_dir):
 
 
 def test_approximate_boards_within_tolerance(spark, sf_dir):
-    rows = common.observations(spark, sf_dir).where("user_login is not null and taxon_id is not null")
+    rows = common.observations(spark, sf_dir).where("user_login is not null")
     exact = dict(rows.groupBy("user_login").agg(F.count_distinct("taxon_id")).collect())
     got = {r["user_login"]: r["approx_distinct_taxa"] for r in insight.approx_distinct_taxa_by_user(spark, sf_dir).collect()}
     assert set(got) == set(exact)
