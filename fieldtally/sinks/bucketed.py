@@ -1,11 +1,15 @@
-"""Keyed tables stored in hash buckets, where an upsert rewrites only the buckets it touches.
+"""Keyed tables stored in hash buckets, where an upsert writes about as much as its batch holds.
 
 Rows are placed in ``B`` buckets by a hash of the key. Each version folder
-holds only the buckets that version rewrote (``v000007/key_bucket=12/...``),
-and a manifest per version maps every bucket to the version that holds its
-current rows. An upsert therefore reads and rewrites the touched buckets and
-leaves every other bucket where it is: the cost of a batch grows with the
-batch, not with the table.
+holds only what that version wrote: whole buckets (``v000007/key_bucket=12/...``)
+or a set of changed rows (``v000008/changes/...``). A manifest per version maps
+every bucket to the version that holds it and lists the change sets that apply on top.
+
+An upsert rewrites the buckets it touches if they hold at most ``REWRITE_AT_MOST``
+times the changed rows. Otherwise, as with few ids scattered over all buckets, it
+only adds a change set, which readers merge in. Once enough changes have gathered,
+the next upsert folds them into their buckets. A new change set takes in the
+preceding ones that are no larger, so their number grows with the logarithm of the changes.
 
 The manifest (``_manifests/m000007.json``) is written after the data and is
 what readers look up, so a version is visible completely or not at all. The
@@ -18,6 +22,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,10 +32,13 @@ from pyspark.sql import types as T
 from fieldtally.operators.observations import latest_per_key
 from fieldtally.session import shuffle_partitions
 from fieldtally.sinks.keyed import merge
-from fieldtally.sinks.versioned import _fs, list_dirs, path_exists, written_rows
+from fieldtally.sinks.versioned import _fs, list_dirs, path_exists
 
 BUCKET = "key_bucket"
 _MANIFESTS = "_manifests"
+_CHANGES = "changes"
+# Stored rows that an upsert may rewrite for each row it changes.
+REWRITE_AT_MOST = 16
 _OLDEST = "oldest-"  # the file name ends with the oldest version that can be read
 # Tasks (and files) per bucket when rewriting whole groups, which may be skewed.
 WRITE_SPLIT = 16
@@ -119,6 +127,9 @@ class KeyedTable:
     def _bucket_path(self, version: int, bucket: int) -> str:
         return f"{self.path}/v{version:06d}/{BUCKET}={bucket}"
 
+    def _changes_path(self, version: int) -> str:
+        return f"{self.path}/v{version:06d}/{_CHANGES}"
+
     def read(self, buckets: Sequence[int] | None = None, version: int | None = None) -> DataFrame | None:
         """The current rows (of the given buckets only, if named); None before the first upsert."""
         m = self.manifest(version)
@@ -126,11 +137,36 @@ class KeyedTable:
             return None
         schema = T.StructType.fromJson(json.loads(m["schema"]))
         held = {int(b): v for b, v in m["buckets"].items()}
-        wanted = held if buckets is None else {b: held[b] for b in buckets if b in held}
-        paths = [self._bucket_path(v, b) for b, v in sorted(wanted.items())]
-        if not paths:
+        changes = m.get("changes", [])
+        changed = {b for c in changes for b in c["buckets"]}
+        if buckets is not None:
+            held = {b: held[b] for b in buckets if b in held}
+            changed &= set(buckets)
+        parts = []
+        if settled := {b: v for b, v in held.items() if b not in changed}:
+            parts.append(self._read_buckets(settled, schema))
+        if changed:
+            newer = self._read_changes(changes, schema, changed).drop(BUCKET)
+            parts.append(newer)
+            if behind := {b: v for b, v in held.items() if b in changed}:
+                parts.append(self._read_buckets(behind, schema).join(newer.select(*self.key), self.key, "left_anti"))
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return reduce(DataFrame.unionByName, parts).select(*schema.names)
+
+    def _read_buckets(self, held: dict[int, int], schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[self._bucket_path(v, b) for b, v in sorted(held.items())])
+
+    def _read_changes(self, changes: Sequence[dict], schema: T.StructType, buckets: set[int]) -> DataFrame:
+        """The newest changed row of each key in the given buckets, with its bucket."""
+        stored = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
+        sets = []
+        for c in changes:
+            if wanted := buckets.intersection(c["buckets"]):
+                rows = self.spark.read.schema(stored).parquet(self._changes_path(c["version"]))
+                sets.append(rows.where(F.col(BUCKET).isin(sorted(wanted))).withColumn("_set", F.lit(c["version"])))
+        rows = reduce(DataFrame.unionByName, sets)
+        return (rows if len(sets) == 1 else latest_per_key(rows, self.key, [F.desc("_set")])).drop("_set")
 
     def _buckets_of(self, values: DataFrame, cols: Sequence[str]) -> list[int]:
         """Bucket ids holding the given values (at most ``buckets`` integers reach the driver)."""
@@ -172,9 +208,8 @@ class KeyedTable:
 
         ``replace_when`` and ``keep`` are as in :func:`fieldtally.sinks.keyed.merge`.
 
-        Rows without a key are left out; the others are reduced to one row per key by ``batch_order``. Only the
-        buckets that the batch touches are read, merged and rewritten; the
-        touched bucket ids (at most ``buckets`` integers) are the only data
+        Rows without a key are left out; the others are reduced to one row per key by ``batch_order``. The
+        number of rows per touched bucket (at most ``buckets`` integers) is all that is
         brought to the driver.
         """
         old = self.manifest()
@@ -184,46 +219,100 @@ class KeyedTable:
         batch = batch.dropna(subset=list(self.key))
         reduced = latest_per_key(batch, self.key, batch_order).withColumn(BUCKET, self.bucket_of())
         version = (max(self._all_versions() or [0])) + 1
-        out = f"{self.path}/v{version:06d}"
         if old is None:
             # First load: every bucket is new, so nothing needs to be known before writing.
-            merged = reduced.repartition(self.buckets, BUCKET)
-            merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(out)
-            self.last_written = written_rows(self.spark, out)
-            held = {}  # an empty first batch still creates the (empty) table
+            # An empty first batch still creates the (empty) table.
+            written = self._write_buckets(version, reduced.repartition(self.buckets, BUCKET))
+            self.last_written = sum(written.values())
+            return self._commit(version, reduced.drop(BUCKET).schema, None, written)
+        # The batch is used twice (touched buckets, then the merge): keep it for the second use.
+        reduced = reduced.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            per_bucket = reduced.groupBy(BUCKET).count().collect()
+            touched = {r[0] for r in per_bucket}
+            self.last_written = sum(r["count"] for r in per_bucket)
+            if not touched:
+                return None
+            waiting = old.get("changes", [])
+            due = sorted(touched.union(*[c["buckets"] for c in waiting]))
+            # A bucket without a row count (written before counts were kept) is rewritten, which counts it.
+            stored = sum(old.get("rows", {}).get(str(b), 0) for b in due)
+            if stored > REWRITE_AT_MOST * (self.last_written + sum(c["rows"] for c in waiting)):
+                return self._add_changes(version, old, reduced, touched, replace_when, keep)
+            n = len(due)
+            target = self.read(due).withColumn(BUCKET, self.bucket_of()).repartition(n, BUCKET)
+            merged = merge(target, reduced.repartition(n, BUCKET), [BUCKET, *self.key], replace_when, keep)
+            written = self._write_buckets(version, merged)
+            return self._commit(version, merged.drop(BUCKET).schema, old, written, due)
+        finally:
+            reduced.unpersist()
+
+    def _add_changes(
+        self,
+        version: int,
+        old: dict,
+        reduced: DataFrame,
+        touched: set[int],
+        replace_when: Callable[[DataFrame, DataFrame], Column] | None,
+        keep: Sequence[str],
+    ) -> int:
+        """Write the batch's rows as they are after the merge, and leave the buckets as they are."""
+        schema = T.StructType.fromJson(json.loads(old["schema"]))
+        rows, keys = reduced.drop(BUCKET), reduced.select(*self.key)
+        types = {f.name: f.dataType for f in schema}
+        if replace_when is None and not keep and {f.name: f.dataType for f in rows.schema} == types:
+            rows = rows.select(*schema.names)
         else:
-            # The batch is used twice (touched buckets, then the merge): keep it for the second use.
-            reduced = reduced.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                per_bucket = reduced.groupBy(BUCKET).count().collect()
-                touched = sorted(r[0] for r in per_bucket)
-                self.last_written = sum(r["count"] for r in per_bucket)
-                if not touched:
-                    return None
-                n = len(touched)
-                target = self.read(touched).withColumn(BUCKET, self.bucket_of()).repartition(n, BUCKET)
-                merged = merge(target, reduced.repartition(n, BUCKET), [BUCKET, *self.key], replace_when, keep)
-                merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(out)
-            finally:
-                reduced.unpersist()
-            held = {int(b): v for b, v in old["buckets"].items()}
-        return self._commit(version, out, held, merged.drop(BUCKET).schema)
+            # What is stored has a say, so look up the rows of the batch's keys.
+            rows = merge(self.read(sorted(touched)).join(keys, self.key, "left_semi"), rows, self.key, replace_when, keep)
+        changes, taken, size = list(old.get("changes", [])), [], self.last_written
+        while changes and changes[-1]["rows"] <= size:
+            taken.append(changes.pop())
+            size += taken[-1]["rows"]
+        if taken:
+            touched = touched.union(*[c["buckets"] for c in taken])
+            earlier = self._read_changes(taken, schema, touched).drop(BUCKET).join(keys, self.key, "left_anti")
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+        # Ordered by bucket, so that a reader of some buckets can skip the others' rows.
+        placed = rows.withColumn(BUCKET, self.bucket_of()).hint("rebalance", BUCKET).sortWithinPartitions(BUCKET)
+        placed.write.mode("errorifexists").parquet(self._changes_path(version))
+        changes.append({"version": version, "rows": size, "buckets": sorted(touched)})
+        return self._commit(version, rows.schema, old, {}, changes=changes)
+
+    def _write_buckets(self, version: int, rows: DataFrame) -> dict[int, int]:
+        """Write rows with their bucket column; returns how many rows each bucket now has."""
+        out = f"{self.path}/v{version:06d}"
+        rows.write.mode("errorifexists").partitionBy(BUCKET).parquet(out)
+        if not any(d.startswith(f"{BUCKET}=") for d in list_dirs(self.spark, out)):
+            return {}
+        # Counts per partition folder come from the file footers.
+        layout = T.StructType([T.StructField(BUCKET, T.IntegerType())])
+        return dict(map(tuple, self.spark.read.schema(layout).parquet(out).groupBy(BUCKET).count().collect()))
 
     def _commit(
-        self, version: int, out: str, held: dict, schema: T.StructType, cleared: Sequence[int] = (), covers: int | None = None
+        self,
+        version: int,
+        schema: T.StructType,
+        old: dict | None,
+        written: dict[int, int],
+        replaced: Sequence[int] = (),
+        changes: list[dict] | None = None,
+        covers: int | None = None,
     ) -> int:
-        """Point every bucket written under ``out`` at ``version`` and publish the manifest."""
-        written = {int(d.split("=", 1)[1]) for d in list_dirs(self.spark, out) if d.startswith(f"{BUCKET}=")}
-        for b in cleared:
-            held.pop(b, None)
-        for b in written:
-            held[b] = version
+        """Publish a manifest in which ``written`` takes the place of the ``replaced`` buckets and their changes."""
+        old = old or {"buckets": {}}
+        gone = set(replaced)
+        held = {int(b): v for b, v in old["buckets"].items() if int(b) not in gone} | dict.fromkeys(written, version)
+        left = old.get("changes", []) if changes is None else changes
+        left = [c | {"buckets": [b for b in c["buckets"] if b not in gone]} for c in left]
         manifest = {
             "schema": schema.json(),
             "key": self.key,
             "bucket_by": self.bucket_by,
             "buckets_total": self.buckets,
             "buckets": {str(b): v for b, v in sorted(held.items())},
+            "rows": {b: n for b, n in old.get("rows", {}).items() if int(b) not in gone} | {str(b): n for b, n in written.items()},
+            "changes": [c for c in left if c["buckets"]],
             "covers": covers,
         }
         _write_text(self.spark, f"{self.path}/{_MANIFESTS}/m{version:06d}.json", json.dumps(manifest))
@@ -242,15 +331,18 @@ class KeyedTable:
         kept = versions[-count:]
         if not kept:
             return []
-        needed = {(v, int(b)) for k in kept for b, v in self.manifest(k)["buckets"].items()}
+        needed = set()
+        for m in map(self.manifest, kept):
+            needed.update(self._bucket_path(v, int(b)) for b, v in m["buckets"].items())
+            needed.update(self._changes_path(c["version"]) for c in m.get("changes", []))
         if len(kept) < len(versions):
             # Readers stop seeing the old versions before any of their files goes.
             _write_text(self.spark, f"{self.path}/{_MANIFESTS}/{_OLDEST}{kept[0]:06d}", "")
         left = []
         for v in (v for v in self._all_versions() if v < kept[0]):
             folder = f"{self.path}/v{v:06d}"
-            held = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, folder) if d.startswith(f"{BUCKET}=")]
-            unused = [self._bucket_path(v, b) for b in held if (v, b) not in needed]
+            held = [f"{folder}/{d}" for d in list_dirs(self.spark, folder) if d == _CHANGES or d.startswith(f"{BUCKET}=")]
+            unused = [path for path in held if path not in needed]
             if v not in self._made:
                 left += unused
                 continue
@@ -274,7 +366,6 @@ class KeyedTable:
         if not touched:
             return None
         version = (max(self._all_versions() or [0])) + 1
-        out = f"{self.path}/v{version:06d}"
         fresh = rows.withColumn(BUCKET, self.bucket_of())
         if old is not None:
             kept = self.read(touched).withColumn(BUCKET, self.bucket_of()).join(
@@ -285,10 +376,9 @@ class KeyedTable:
         # bucket is written by up to WRITE_SPLIT tasks, split by a hash of the row key.
         salt = F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(WRITE_SPLIT))
         fresh = fresh.repartition(len(touched) * WRITE_SPLIT, BUCKET, salt)
-        fresh.write.mode("errorifexists").partitionBy(BUCKET).parquet(out)
-        self.last_written = written_rows(self.spark, out)
-        held = {} if old is None else {int(b): v for b, v in old["buckets"].items()}
-        return self._commit(version, out, held, fresh.drop(BUCKET).schema, cleared=touched, covers=covers)
+        written = self._write_buckets(version, fresh)
+        self.last_written = sum(written.values())
+        return self._commit(version, fresh.drop(BUCKET).schema, old, written, touched, covers=covers)
 
     def _all_versions(self) -> list[int]:
         return [int(d[1:]) for d in list_dirs(self.spark, self.path) if d.startswith("v") and d[1:].isdigit()]

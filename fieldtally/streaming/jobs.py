@@ -217,33 +217,41 @@ def stream_signup_logins(
 
     Sign-ups only insert. Within a batch the earliest sign-up (then smallest id)
     keeps a contested address; an address already in the directory wins over
-    the batch. Only the directory buckets of new ids are rewritten.
+    the batch. ``<root>/user_login_addresses`` names the holder of each address
+    in lower case, so a batch reads only the buckets of its own ids and addresses.
     """
     directory = KeyedTable(spark, f"{root}/user_login", ["user_id"])
+    addresses = KeyedTable(spark, f"{root}/user_login_addresses", ["address"])
     rejects = KeyedTable(spark, f"{root}/user_login_rejects", ["user_id"])
 
+    def held_addresses(rows: DataFrame) -> DataFrame:
+        rows = rows.where(F.col("email") != F.lit(placeholder))
+        return rows.select(F.lower("email").alias("address"), F.col("user_id").alias("holder"))
+
+    if directory.exists() and not addresses.exists():
+        addresses.upsert(held_addresses(directory.read()), [F.asc("holder")])
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        existing = directory.read()
         cand = D.signup_logins(batch, placeholder)
+        known = directory.read_keys(cand.select("user_id"))
+        if known is not None:
+            cand = cand.join(known.select("user_id"), "user_id", "left_anti")
+        taken = addresses.read_keys(held_addresses(cand).select("address"))
         clash = None
-        if existing is not None:
-            cand = cand.join(existing.select("user_id"), "user_id", "left_anti")
-            keyed = cand.withColumn("_ekey", F.when(F.col("email") != F.lit(placeholder), F.lower("email")))
-            held = (
-                existing.where(F.col("email") != F.lit(placeholder))
-                .select(F.lower("email").alias("_ekey"))
-                .join(keyed.select("_ekey"), "_ekey", "left_semi")
-                .distinct()
-            )
-            clash = keyed.join(held, "_ekey", "left_semi").drop("_ekey")
-            cand = keyed.join(held, "_ekey", "left_anti").drop("_ekey")
+        if taken is not None:
+            # A batch that stopped half-way and is repeated finds its own addresses here: those are no clash.
+            other = (F.lower("email") == F.col("address")) & (F.col("user_id") != F.col("holder"))
+            clash = cand.join(taken, other, "left_semi")
+            cand = cand.join(taken, other, "left_anti")
         kept, rejected = D.split_email_collisions(cand, placeholder)
         if clash is not None:
             rejected = rejected.unionByName(clash.withColumn("reason", F.lit("duplicate_email")))
         stamp = F.current_timestamp()
         rows = kept.select("user_id", "email", "provider", stamp.alias("created_at"), stamp.alias("updated_at"))
-        directory.upsert(rows, [F.desc("created_at")], never)
         rejects.upsert(rejected.select("user_id", "email", "provider", "reason"), [F.asc("reason")], never)
+        # The directory comes last: until then a repeated batch still finds its sign-ups new.
+        addresses.upsert(held_addresses(kept), [F.asc("holder")], never)
+        directory.upsert(rows, [F.desc("created_at")], never)
 
     run_to_end(file_stream(spark, source, "signups", glob, max_files), handle, f"{root}/_checkpoints/signups")
     stored = directory.read()

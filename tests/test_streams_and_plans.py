@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import tempfile
@@ -238,3 +239,28 @@ def test_streams_over_an_empty_landing_folder_return_typed_empty_tables(spark):
     ]
     assert all(o is not None and o.count() == 0 for o in outs)
     assert outs[0].columns == OBSERVATION_COLUMNS
+
+
+def test_signup_batches_find_held_addresses_in_any_case_and_can_be_repeated(spark, tmp_path):
+    from fieldtally.schemas import TABLES
+    from fieldtally.sinks.bucketed import KeyedTable
+
+    # Made-up sign-ups.
+    def land(name, *rows):
+        at = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
+        frame = spark.createDataFrame([(i, email, None, at) for i, email in rows], TABLES["signups"])
+        frame.coalesce(1).write.mode("overwrite").parquet(f"{tmp_path}/in/{name}")
+
+    def run():
+        out = jobs.stream_signup_logins(spark, f"{tmp_path}/in/*", f"{tmp_path}/root")
+        return sorted(map(tuple, out.select("user_id", "email").collect()))
+
+    land("a", ("u1", "Ana@x.org"), ("u2", None))
+    assert [u for u, _ in run()] == ["u1", "u2"]
+    # A stopped batch has written the address of u3 but not u3 itself.
+    addresses = KeyedTable(spark, f"{tmp_path}/root/user_login_addresses", ["address"])
+    addresses.upsert(spark.createDataFrame([("bo@x.org", "u3")], "address string, holder string"), [F.asc("holder")])
+    land("b", ("u3", "bo@x.org"), ("u4", "ANA@X.ORG"), ("u5", "Bo@x.org"), ("u6", None))
+    assert [u for u, _ in run()] == ["u1", "u2", "u3", "u6"]
+    rejects = KeyedTable(spark, f"{tmp_path}/root/user_login_rejects", ["user_id"]).read()
+    assert sorted(r["user_id"] for r in rejects.collect()) == ["u4", "u5"]
