@@ -30,11 +30,12 @@ def text_features(text: Column, buckets: int = BUCKETS) -> Column:
 
 def collected(rows: DataFrame, *columns: str) -> tuple[list, ...]:
     """Features and ``columns`` of a bounded sample (doc_id, columns, f), in an order that does not depend on partitions."""
+    # The arrays stay where they arrived: sorting or joining the table would copy all features.
     table = rows.select("doc_id", *columns, "f.ids", "f.share").toArrow()
-    table = table.sort_by([(c, "ascending") for c in ("doc_id", *columns)])
-    ids, share = (table[c].combine_chunks() for c in ("ids", "share"))
-    features = [(i.values.to_numpy(), s.values.to_numpy()) for i, s in zip(ids, share, strict=True)]
-    return features, *(table[c].to_pylist() for c in columns)
+    keys = list(zip(*(table[c].to_pylist() for c in ("doc_id", *columns)), strict=True))
+    order = sorted(range(len(keys)), key=lambda i: [(k is None, k) for k in keys[i]])
+    ids, share = ([x.values.to_numpy() for x in table[c]] for c in ("ids", "share"))
+    return [(ids[i], share[i]) for i in order], *([keys[i][c] for i in order] for c in range(1, len(columns) + 1))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, label: str = "quality") -> subword.SubwordModel:
