@@ -12,6 +12,7 @@ from fieldtally.functions import columns as X
 from fieldtally.operators import changes, filters, normalize, taxonomy
 from fieldtally.operators import observations as O
 from fieldtally.plans import common
+from fieldtally.plans.history import accepted_records
 from fieldtally.schemas import OBSERVATION_COLUMNS
 from fieldtally.session import new_workspace, prepare
 from fieldtally.sinks.bucketed import KeyedTable
@@ -185,9 +186,9 @@ def sync_feed_incremental_job(
     a report with the rows written and the new mark.
     """
     prepare(spark)
-    feed = _feed(spark, folder)
-    cut = cut if cut is not None else default_cut(feed)
     root = target or new_workspace(spark, "sync")
+    feed = accepted_records(spark, root, _feed(spark, folder))
+    cut = cut if cut is not None else default_cut(feed)
     table = KeyedTable(spark, f"{root}/observations", ["obs_id"])
     if cut is not None:
         before = feed.where(F.col("fetched_at") < F.lit(cut))
