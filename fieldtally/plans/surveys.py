@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.operators import boards, scoring, surveys
+from fieldtally.operators import boards, places, scoring, surveys
 from fieldtally.operators import observations as O
 from fieldtally.operators.normalize import slim_columns
 from fieldtally.plans import common
@@ -28,3 +28,8 @@ def suggest_next_taxa(spark: SparkSession, folder: str, k: int = 10) -> DataFram
     people = boards.active_participants(common.table(spark, folder, "roster"), common.table(spark, folder, "identities"))
     eligible = scoring.eligible_observations(current, common.bounds(spark, folder))
     return surveys.suggest_next_taxa(eligible, names, people, k)
+
+
+def isolated_observations(spark: SparkSession, folder: str, min_km: float = 200.0) -> DataFrame:
+    """Observations far from every other one of their taxon, which points to a wrong position or identification."""
+    return places.isolated_observations(common.observations(spark, folder), min_km)
