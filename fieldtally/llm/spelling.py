@@ -4,6 +4,9 @@ A word is the set of its letters, each numbered where it repeats, so one typing
 set. The members are dealt to a few parts; two words with so few differences agree wholly on all parts but one or two.
 Every choice of those parts gives a signature, and only words that share a signature, exactly, are compared letter by
 letter. Words of equal length differ in two members (one letter replaced another), words of unequal length in one.
+
+Every table here grows with the vocabulary and takes far more memory than its files, so all joins are merged ones: none
+gathers a table in the driver to broadcast it.
 """
 
 from __future__ import annotations
@@ -91,10 +94,10 @@ def _met(signed: DataFrame, longer: int) -> DataFrame:
         F.xxhash64("key", F.lit(1), F.substr("word", F.lit(1), half)), F.xxhash64("key", F.lit(2), F.substr("word", half - F.col("size")))
     )
     keys = F.when(F.col("crowded"), halves).otherwise(F.array("key"))
-    rows = rows.join(crowded, "key", "left").select(F.explode(keys).alias("key"), "word", "side")
+    rows = rows.join(crowded.hint("merge"), "key", "left").select(F.explode(keys).alias("key"), "word", "side")
     a, b = rows.where("side = 0").alias("a"), rows.where(F.col("side") == longer).alias("b")
     apart = F.levenshtein(F.col("a.word"), F.col("b.word"), 1) == 1
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & apart & (F.lit(bool(longer)) | (F.col("a.word") < F.col("b.word"))))
+    pairs = a.join(b.hint("merge"), (F.col("a.key") == F.col("b.key")) & apart & (F.lit(bool(longer)) | (F.col("a.word") < F.col("b.word"))))
     return pairs.select(F.col("a.word").alias("a"), F.col("b.word").alias("b"))
 
 
@@ -108,7 +111,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     steps = stored(forms.select("word", F.col("form").alias("root")), "word-forms")
     while True:
         further = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        longer = steps.join(further, "root", "left")
+        longer = steps.join(further.hint("merge"), "root", "left")
         steps = stored(longer.select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
         if steps.where("moved").isEmpty():
             return steps.select("word", "root")
@@ -125,13 +128,14 @@ def spelling_variants(docs: DataFrame, shortest: int = 6, rarest: int = 5, facto
     pairs = stored(near_words(counts), "near-words")
     pairs = pairs.union(pairs.select("b", "a"))
     others = counts.select(F.col("word").alias("b"), F.col("n").alias("other_n"))
-    near = pairs.join(others, "b").groupBy(F.col("a").alias("word"))
+    near = pairs.join(others.hint("merge"), "b").groupBy(F.col("a").alias("word"))
     near = near.agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct(-F.col("other_n"), F.col("b"))).alias("best"))
-    found = counts.join(near.select("word", "n_near", F.col("best.b").alias("form"), (-F.col("best.col1")).alias("form_n")), "word", "left")
+    near = near.select("word", "n_near", F.col("best.b").alias("form"), (-F.col("best.col1")).alias("form_n"))
+    found = counts.join(near.hint("merge"), "word", "left")
     good = F.col("form_n") >= factor * F.col("n")
     found = found.select("word", "n", "n_near", *[F.when(good, F.col(c)).alias(c) for c in ("form", "form_n")])
     found = stored(found, "spelling-variants")
     roots = _roots(found.where(F.col("form").isNotNull()))
-    return found.join(roots, "word", "left").select(
+    return found.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n"
     )

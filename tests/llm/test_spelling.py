@@ -50,6 +50,19 @@ def test_forms_follow_the_commoner_word(spark):
     }
 
 
+def test_no_table_is_broadcast(spark):
+    text_session(spark)
+    texts = spark.createDataFrame([("habitat " * 30 + "habitats " * 5,)], "text string")
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1b")
+    try:
+        found = {(r["word"], r["root"]) for r in spelling.spelling_variants(texts).collect()}
+    finally:
+        spark.conf.set(limit, before)
+    assert found == {("habitat", "habitat"), ("habitats", "habitat")}
+
+
 def test_chains_of_forms_end_at_one_root(spark):
     # Made-up words, each one letter from the next and five times as common.
     chain = ["aaaaaa", "aaaaab", "aaaabb", "aaabbb", "aabbbb"]
