@@ -3,7 +3,8 @@
 A text is normalised first: at every place the longest entry of the model's compiled character map is replaced, and each
 character that results remembers the source byte it came from. The normalised text is cut where no piece of the
 vocabulary can reach across, each slice is merged pair by pair once and kept in a cache, and every piece is projected
-through the alignment back to the bytes of the original text.
+through the alignment back to the bytes of the original text. New slices of equal length are merged together, one pair of
+each at a time.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import hashlib
 import heapq
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -20,7 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.llm.text import utf8
+from fieldtally.llm.storage import looked_up
+from fieldtally.llm.text import chunks, utf8
 
 MARK = "▁"  # stands for a blank inside pieces
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
@@ -115,8 +117,30 @@ class SentencePieces:
             for n, k in zip(names, kinds, strict=True)
         ]
         self.slices = re.compile(self._slice_pattern())
+        self._sizes = np.array([len(n) for n in names], np.int64)
+        self._letters, self._pairs = self._letter_table(), self._pair_table()
         self.cached, self._merged = cached, {}
 
+    def _letter_table(self) -> tuple[np.ndarray, np.ndarray]:
+        """The characters that are pieces themselves, in code-point order, and their ids."""
+        letters = sorted((ord(n), i) for n, i in self.ids.items() if len(n) == 1)
+        return np.array([c for c, _ in letters], np.int64), np.array([i for _, i in letters], np.int64)
+
+    def _pair_table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pairs of pieces that make up a piece (ids in one number, ascending), their order of merging, and that piece.
+
+        One more entry in the order stands for pairs that make up none and comes last.
+        """
+        ids, found = self.ids, []
+        for name, i in ids.items():
+            for cut in range(1, len(name)):
+                a, b = ids.get(name[:cut]), ids.get(name[cut:])
+                if a is not None and b is not None:
+                    found.append((a << 32 | b, -self.scores[name], i))
+        found.sort()
+        order = np.unique([score for _, score, _ in found], return_inverse=True)[1]
+        return np.array([k for k, _, _ in found], np.int64), np.append(order, len(found)), np.array([i for _, _, i in found], np.int64)
+
     def _slice_pattern(self) -> str:
         """Matches runs of characters that pieces may join; no piece crosses from one match into the next.
 
@@ -222,6 +246,66 @@ class SentencePieces:
             a = ends[a]
         return pieces
 
+    def _merge_alike(self, parts: list[str]) -> None:
+        """Keep the pieces of short slices of equal length.
+
+        A pair of each slice is merged at a time, so those not finished always have the same number of pieces.
+        """
+        codes = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(parts), -1)
+        at, known = looked_up(codes, self._letters[0])
+        plain = known.all(axis=1)
+        for i in np.flatnonzero(~plain).tolist():
+            self._merged[parts[i]] = self._packed(parts[i])
+        keys, order, joined = self._pairs
+
+        def pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            at, known = looked_up(a << 32 | b, keys)
+            return np.where(known, at, len(keys))
+
+        owner = np.flatnonzero(plain)
+        if not len(owner):
+            return
+        ids = self._letters[1][at[owner]]
+        pairs = pair(ids[:, :-1], ids[:, 1:])
+        while len(owner):
+            rows, width = np.arange(len(owner)), ids.shape[1]
+            best = order[pairs].argmin(axis=1) if width > 1 else np.zeros(len(owner), np.int64)
+            chosen = pairs[rows, best] if width > 1 else np.full(len(owner), len(keys))
+            done = chosen == len(keys)
+            if done.any():
+                data, size = (ids[done] | self._sizes[ids[done]] << 32).astype("<u8").tobytes(), 8 * width
+                for i, part in enumerate(owner[done].tolist()):
+                    self._merged[parts[part]] = data[i * size : (i + 1) * size]
+                left = ~done
+                owner, ids, pairs, best, chosen = owner[left], ids[left], pairs[left], best[left], chosen[left]
+                rows = rows[: len(owner)]
+                if not len(owner):
+                    return
+            ids = ids[np.arange(width) != best[:, None] + 1].reshape(len(owner), -1)
+            ids[rows, best] = joined[chosen]
+            pairs = pairs[np.arange(width - 1) != best[:, None]].reshape(len(owner), -1)
+            before, after = np.flatnonzero(best > 0), np.flatnonzero(best < width - 2)
+            for some, first in ((before, best[before] - 1), (after, best[after])):
+                pairs[some, first] = pair(ids[some, first], ids[some, first + 1])
+
+    def _keep(self, parts: set[str]) -> list[str]:
+        """Have the pieces of all these slices at hand; returns the long ones, which are not worth keeping for later."""
+        new = parts - self._merged.keys()
+        if len(self._merged) + len(new) > self.cached:
+            self._merged.clear()
+            new = parts
+        alike: dict[int, list[str]] = {}
+        long = []
+        for part in new:
+            alike.setdefault(len(part), []).append(part)
+        for size, same in alike.items():
+            if size <= _SHORT:
+                self._merge_alike(same)
+            else:
+                self._merged.update((part, self._packed(part)) for part in same)
+                long += same
+        return long
+
     def _packed(self, part: str) -> bytes:
         """Ids (low half) and lengths in characters (high half) of one slice's pieces."""
         packed = []
@@ -232,21 +316,30 @@ class SentencePieces:
                 packed += [*spelt[:-1], spelt[-1] | len(piece) << 32]
             else:
                 packed.append((self.unknown if known is None else known) | len(piece) << 32)
-        found = struct.pack(f"<{len(packed)}Q", *packed)
-        if len(part) <= _SHORT:
-            if len(self._merged) >= self.cached:
-                self._merged.clear()
-            self._merged[part] = found
-        return found
+        return struct.pack(f"<{len(packed)}Q", *packed)
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of a whole text's pieces, and the first byte and the end of each in the UTF-8 text.
 
         A character that the vocabulary lacks is spelt in byte pieces, the last of which spans it.
         """
-        plain, source = self.normalized(text if isinstance(text, str) else "")
-        get = self._merged.get
-        packed = np.frombuffer(b"".join([get(p) or self._packed(p) for p in self.slices.findall(plain)]), "<u8")
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Sequence[str | None]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The same for many texts."""
+        out = []
+        for a, b in chunks(texts):
+            plain = [self.normalized(t if isinstance(t, str) else "") for t in texts[a:b]]
+            slices = [self.slices.findall(t) for t, _ in plain]
+            long = self._keep(set().union(*slices))
+            out += [self._spans(parts, source) for parts, (_, source) in zip(slices, plain, strict=True)]
+            for part in long:
+                del self._merged[part]
+        return out
+
+    def _spans(self, parts: list[str], source: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, first bytes and ends of the pieces of a text's slices, which are at hand."""
+        packed = np.frombuffer(b"".join(map(self._merged.__getitem__, parts)), "<u8")
         ids, ends = (packed & 0xFFFFFFFF).astype(np.int32), np.cumsum(packed >> 32).astype(np.int64)
         if not self.bytes and (ids == self.unknown).any():
             # Neighbouring unknown pieces are one.
@@ -282,8 +375,8 @@ def encode(text: Column, model: bytes, spark: SparkSession) -> Column:
 
     @F.pandas_udf("ids array<int>, begins array<int>, ends array<int>")
     def encoded(texts: pd.Series) -> pd.DataFrame:
-        pieces = _loaded(shared.value)
-        return pd.DataFrame([pieces.encode(t) for t in texts], columns=["ids", "begins", "ends"], index=texts.index)
+        found = _loaded(shared.value).encode_all(texts.tolist())
+        return pd.DataFrame(found, columns=["ids", "begins", "ends"], index=texts.index)
 
     return encoded(text)
 

@@ -45,6 +45,19 @@ def test_ids_spans_and_texts_equal_the_public_library(rule, trimmed):
         assert pieces.decode(found[0]) == library.decode([i for i, _, _ in expected])
 
 
+def test_new_slices_are_merged_together(monkeypatch):
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    texts = [None, *_texts(1500)]
+    one_by_one = [sentence_pieces.SentencePieces(model, cached=50).encode(t) for t in texts[:5]]
+    pieces, alone = sentence_pieces.SentencePieces(model, cached=50), []
+    monkeypatch.setattr(pieces, "_merged_short", lambda part: alone.append(part) or type(pieces)._merged_short(pieces, part))
+    found = pieces.encode_all(texts)
+    assert [[x.tolist() for x in row] for row in found[:5]] == [[x.tolist() for x in row] for row in one_by_one]
+    # Only slices with a character that is no piece are merged on their own.
+    assert all(any(c not in pieces.ids for c in part) for part in alone)
+
+
 def test_job_digests_every_row(spark, tmp_path):
     import sentencepiece
 
