@@ -206,8 +206,8 @@ class ByteBPE:
 
 
 @lru_cache(maxsize=2)
-def _loaded(rank_file: bytes) -> ByteBPE:
-    return ByteBPE(rank_file)
+def _loaded(rank_file: bytes, cached: int = 500_000) -> ByteBPE:
+    return ByteBPE(rank_file, cached)
 
 
 def rank_bytes(path: str) -> bytes:
@@ -216,13 +216,16 @@ def rank_bytes(path: str) -> bytes:
         return f.read()
 
 
-def encode(text: Column, rank_file: bytes, spark: SparkSession) -> Column:
-    """Struct of ``ids`` and ``offsets`` (first byte of each token in the UTF-8 text); null and empty texts give none."""
+def encode(text: Column, rank_file: bytes, spark: SparkSession, cached: int = 500_000) -> Column:
+    """Struct of ``ids`` and ``offsets`` (first byte of each token in the UTF-8 text); null and empty texts give none.
+
+    Each Python worker keeps the ids of up to ``cached`` slices, for about 200 bytes each: fewer take less memory and more time.
+    """
     shared = spark.sparkContext.broadcast(rank_file)
 
     @F.pandas_udf("ids array<int>, offsets array<int>")
     def encoded(texts: pd.Series) -> pd.DataFrame:
-        bpe = _loaded(shared.value)
+        bpe = _loaded(shared.value, cached)
         ids = bpe.encode(texts.tolist())
         rows = {"ids": [i.astype(np.int32) for i in ids], "offsets": [bpe.offsets(i).astype(np.int32) for i in ids]}
         return pd.DataFrame(rows, index=texts.index)

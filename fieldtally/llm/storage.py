@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from fieldtally.session import new_workspace, prepare
 
-# Rows of one Arrow batch sent to Python. Texts can be long, so batches hold few of them.
-_BATCH_ROWS = "1000"
 
+def text_session(spark: SparkSession, batch_rows: int = 1000) -> SparkSession:
+    """Session settings for jobs that hand whole texts to Python workers.
 
-def text_session(spark: SparkSession) -> SparkSession:
-    """Session settings for jobs that hand whole texts to Python workers."""
+    Texts can be long, so an Arrow batch sent to Python holds few of them.
+    """
     prepare(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", _BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
     return spark
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldtally.llm import byte_bpe, decontaminate, jaccard, language, lm_score, pages, quality, records, shards, vector_graph
+from fieldtally.llm import byte_bpe, decontaminate, jaccard, language, lm_score, pages, quality, records, shards, subword, vector_graph
 from fieldtally.llm.storage import text_session, tokenizer_file
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -73,6 +74,16 @@ def test_records_hold_the_library_tokens_in_order(session):
     assert records.read_token_records(empty, folder).count() == 0
 
 
+def test_classifying_a_batch_takes_little_memory():
+    model = subword.SubwordModel(["a", "b"], np.zeros((1 << 17, 2), np.float32))
+    texts = ["some words of a text " * 150] * 500
+    tracemalloc.start()
+    model.logits(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 << 20
+
+
 def test_checksums_have_their_published_value_and_catch_damage():
     crc = 0xE3069283  # of the digits 1 to 9
     masked = ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
