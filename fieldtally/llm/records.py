@@ -28,11 +28,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.llm.storage import stored
+from fieldtally.llm.text import Recent, chunks
 from fieldtally.session import new_workspace, shuffle_partitions
 
 _POLYNOMIAL = 0x82F63B78
 _CHUNK = 256
 _READ_BYTES = 1 << 23
+# How byte-level vocabularies write each byte: those that are no visible characters get others. Blanks, which part pieces, stay.
+_BYTE_LETTERS = np.arange(256, dtype="<u2")
+_BYTE_LETTERS[[*range(33), *range(127, 161), 173]] = np.arange(256, 324)
+_BYTE_LETTERS[32] = 32
 _FILES = "file string, first long, records long, ids long, bytes long, width int"
 
 
@@ -95,69 +100,86 @@ def masked_crc32c(parts: Sequence[bytes]) -> np.ndarray:
 class WordTokenizer:
     """Whole texts through a tokenizer of the ``tokenizers`` library that drops white space.
 
-    Such a tokenizer handles each word by itself, so a word is encoded once and kept. Plain words skip the
-    normalizer, whose effect on them is to lower their letters, and go piece by piece to the library's model; words
-    with any other character go through the whole tokenizer.
+    Such a tokenizer handles each word by itself, and each run of letters or signs in it. Plain words skip the normalizer,
+    whose effect on them is to lower their letters. Their pieces are encoded once and kept, and the new ones of many texts
+    go to the library's model in one call. Words with any other character or an added token go through the whole tokenizer.
     """
 
     _WORD = re.compile(r"[^ \t\n\r\f\v]+")
-    _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
-    _PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+    _PIECE = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|'(?:s|t|re|ve|m|ll|d)|[^ \t\n\r\f\va-z0-9ß-öø-ÿ]+")
 
-    def __init__(self, definition: str, cached: int = 400_000):
+    def __init__(self, definition: str, cached: int = 500_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.plain = self._is_word_tokenizer(json.loads(definition))
-        self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._known: dict[str, bytes] = {}
-        self._pieces: dict[str, list[int]] = {}
-        self._cached = cached
+        parts = json.loads(definition)
+        self.plain = self._is_word_tokenizer(parts)
+        vocabulary = self.tokenizer.get_vocab()
+        self._last = np.zeros(max(vocabulary.values(), default=0) + 1, bool)  # tokens that end a piece
+        self._last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        added = [re.escape(t["content"]) for t in parts.get("added_tokens") or []]
+        self._special = re.compile("|".join([r"[^ \t\n\r\f\v!-~À-ÖØ-öø-ÿ]", *added]))
+        self._model = Tokenizer(self.tokenizer.model)
+        self._model.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        self._known = Recent(cached)
 
     @staticmethod
     def _is_word_tokenizer(definition: dict) -> bool:
-        """Whether the definition has the lower-casing normalizer and the word pattern that plain words rely on."""
+        """Whether the definition has the lower-casing normalizer, word pattern and word ends that plain words rely on."""
         kinds = [n["type"] for n in (definition.get("normalizer") or {}).get("normalizers", [])]
         split = (definition.get("pre_tokenizer") or {}).get("pretokenizers", [{}])[0].get("pattern", {}).get("Regex")
-        return kinds == ["NFC", "Replace", "Lowercase"] and split == (
-            r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-        )
-
-    def _piece(self, piece: str) -> list[int]:
-        if (ids := self._pieces.get(piece)) is None:
-            spelt = piece if piece.isascii() else self._bytes.pre_tokenize_str(piece)[0][0]
-            ids = [t.id for t in self.tokenizer.model.tokenize(spelt)]
-            if len(piece) <= 64:
-                if len(self._pieces) >= self._cached // 4:
-                    self._pieces.clear()
-                self._pieces[piece] = ids
-        return ids
-
-    def _word(self, word: str) -> bytes:
-        if self._PLAIN.fullmatch(word):
-            pieces = self._PIECE.findall(word.lower())
-            ids = [i for piece in pieces for i in self._piece(piece)]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        found = struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
-        if len(word) <= 64:
-            if len(self._known) >= self._cached:
-                self._known.clear()
-            self._known[word] = found
-        return found
-
-    def encode(self, text: str | None) -> bytes:
-        """Token ids of a whole text in ``width`` bytes each; null is empty."""
+        pattern = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+        ends = definition["model"].get("end_of_word_suffix") == "</w>"
+        return ends and kinds == ["NFC", "Replace", "Lowercase"] and split == pattern
+
+    def _packed(self, ids: Sequence[int]) -> bytes:
+        return np.array(ids, f"<u{self.width}").tobytes()
+
+    def _learn(self, parts: list[str]) -> None:
+        """Keep the ids of these parts of texts."""
+        pieces = []
+        for part in parts:
+            if part[0] == " ":
+                self._known[part] = self._packed(self.tokenizer.encode(part[1:], add_special_tokens=False).ids)
+            else:
+                pieces.append(part)
+        if not pieces:
+            return
+        spelt = _BYTE_LETTERS[np.frombuffer(" ".join(pieces).encode(), np.uint8)].tobytes().decode("utf-16-le")
+        ids = np.array(self._model.encode_batch_fast([spelt], add_special_tokens=False)[0].ids, f"<u{self.width}")
+        ends = (np.flatnonzero(self._last[ids]) + 1) * self.width
+        data, start = ids.tobytes(), 0
+        for piece, end in zip(pieces, ends.tolist(), strict=True):
+            self._known[piece] = data[start:end]
+            start = end
+
+    def _parts(self, text: str | None) -> list[str]:
+        """The pieces of a text's plain words, and its other words whole, with a blank before them."""
         if not isinstance(text, str):
-            return b""
-        if not self.plain:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            return np.array(ids, f"<u{self.width}").tobytes()
+            return []
+        if not self._special.search(text):
+            return self._PIECE.findall(text.lower())
         # str.split also parts words at four control characters that are no white space to the tokenizer.
-        parted = self._WORD.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
-        get = self._known.get
-        return b"".join([get(w) or self._word(w) for w in parted])
+        words = self._WORD.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+        out, start = [], 0
+        for i, word in enumerate(words):
+            if self._special.search(word):
+                out += self._PIECE.findall(" ".join(words[start:i]).lower())
+                out.append(" " + word)
+                start = i + 1
+        return out + self._PIECE.findall(" ".join(words[start:]).lower())
+
+    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+        """Token ids of each whole text in ``width`` bytes each; null is empty."""
+        if not self.plain:
+            return [self._packed(self.tokenizer.encode(t or "", add_special_tokens=False).ids) for t in texts]
+        out = []
+        for a, b in chunks(texts, 1 << 21):
+            parts = [self._parts(t) for t in texts[a:b]]
+            self._learn(self._known.missing(set().union(*parts)))
+            out += [b"".join(map(self._known.__getitem__, p)) for p in parts]
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -196,7 +218,8 @@ def write_token_records(
         offsets, ids, out = [0], 0, None
         for batch in batches:
             payloads = [
-                struct.pack("<q", k) + words.encode(t) + end for k, t in zip(batch["doc_id"], batch["text"], strict=True)
+                struct.pack("<q", k) + encoded + end
+                for k, encoded in zip(batch["doc_id"], words.encode(batch["text"].tolist()), strict=True)
             ]
             if out is None and payloads:
                 system.create_dir(path, recursive=True)

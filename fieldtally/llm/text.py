@@ -64,6 +64,32 @@ def chunks(texts: Sequence[str | None], limit: int = 1 << 19) -> Iterator[tuple[
         yield start, len(texts)
 
 
+class Recent(dict):
+    """Results for short texts, at most ``limit`` of them, without those that were not asked for in a while.
+
+    Results for texts of over 64 characters are kept until the next question only.
+    """
+
+    def __init__(self, limit: int):
+        super().__init__()
+        self.limit, self.older, self.long = limit, {}, []
+
+    def missing(self, wanted: set[str]) -> list[str]:
+        """Have the known results of ``wanted`` at hand; returns the texts whose results the caller is to add."""
+        for text in self.long:
+            self.pop(text, None)
+        new = [t for t in wanted if t not in self]
+        if len(self) + len(new) > self.limit // 2:
+            self.older = dict(self)
+            self.clear()
+            new = list(wanted)
+        older = self.older
+        self.update((t, older[t]) for t in new if t in older)
+        new = [t for t in new if t not in older]
+        self.long = [t for t in new if len(t) > 64]
+        return new
+
+
 def utf8(text: str | None) -> bytes:
     """Bytes of a text; null is empty."""
     return text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""

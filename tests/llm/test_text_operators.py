@@ -74,6 +74,30 @@ def test_records_hold_the_library_tokens_in_order(session):
     assert records.read_token_records(empty, folder).count() == 0
 
 
+@needs_tokenizers
+def test_new_words_of_many_texts_go_to_the_library_together():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        words = records.WordTokenizer(f.read())
+
+    class Counted:
+        calls = 0
+
+        def encode_batch_fast(self, *args, model=words._model, **options):
+            self.calls += 1
+            return model.encode_batch_fast(*args, **options)
+
+    words._model = Counted()
+    # Made-up words; the last text holds a token that the vocabulary adds to its pieces.
+    texts = [*_odd_texts(), *(f"wörd{i} It's{i}x" for i in range(500)), "end<|endoftext|> of"]
+    found = [np.frombuffer(ids, "<u2").tolist() for ids in words.encode(texts)]
+    assert found == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert words._model.calls == 1
+
+
 def test_classifying_a_batch_takes_little_memory():
     model = subword.SubwordModel(["a", "b"], np.zeros((1 << 17, 2), np.float32))
     texts = ["some words of a text " * 150] * 500
