@@ -22,12 +22,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.llm.storage import looked_up
-from fieldtally.llm.text import chunks, utf8
+from fieldtally.llm.text import Recent, chunks, utf8
 
 MARK = "▁"  # stands for a blank inside pieces
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _BPE = 2
 _SHORT = 64
+_WRITTEN = 1 << 16  # ids below this are written from a table
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, object]]:
@@ -119,7 +120,7 @@ class SentencePieces:
         self.slices = re.compile(self._slice_pattern())
         self._sizes = np.array([len(n) for n in names], np.int64)
         self._letters, self._pairs = self._letter_table(), self._pair_table()
-        self.cached, self._merged = cached, {}
+        self._merged = Recent(cached)
 
     def _letter_table(self) -> tuple[np.ndarray, np.ndarray]:
         """The characters that are pieces themselves, in code-point order, and their ids."""
@@ -288,23 +289,16 @@ class SentencePieces:
             for some, first in ((before, best[before] - 1), (after, best[after])):
                 pairs[some, first] = pair(ids[some, first], ids[some, first + 1])
 
-    def _keep(self, parts: set[str]) -> list[str]:
-        """Have the pieces of all these slices at hand; returns the long ones, which are not worth keeping for later."""
-        new = parts - self._merged.keys()
-        if len(self._merged) + len(new) > self.cached:
-            self._merged.clear()
-            new = parts
+    def _keep(self, parts: set[str]) -> None:
+        """Have the pieces of all these slices at hand."""
         alike: dict[int, list[str]] = {}
-        long = []
-        for part in new:
+        for part in self._merged.missing(parts):
             alike.setdefault(len(part), []).append(part)
         for size, same in alike.items():
             if size <= _SHORT:
                 self._merge_alike(same)
             else:
                 self._merged.update((part, self._packed(part)) for part in same)
-                long += same
-        return long
 
     def _packed(self, part: str) -> bytes:
         """Ids (low half) and lengths in characters (high half) of one slice's pieces."""
@@ -328,13 +322,11 @@ class SentencePieces:
     def encode_all(self, texts: Sequence[str | None]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The same for many texts."""
         out = []
-        for a, b in chunks(texts):
+        for a, b in chunks(texts, 1 << 20):
             plain = [self.normalized(t if isinstance(t, str) else "") for t in texts[a:b]]
             slices = [self.slices.findall(t) for t, _ in plain]
-            long = self._keep(set().union(*slices))
+            self._keep(set().union(*slices))
             out += [self._spans(parts, source) for parts, (_, source) in zip(slices, plain, strict=True)]
-            for part in long:
-                del self._merged[part]
         return out
 
     def _spans(self, parts: list[str], source: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -392,12 +384,24 @@ def decode(ids: Column, model: bytes, spark: SparkSession) -> Column:
     return decoded(ids)
 
 
+@lru_cache(maxsize=1)
+def _decimals(n: int) -> list[bytes]:
+    """The numbers below ``n`` in decimal."""
+    return [b"%d" % i for i in range(n)]
+
+
+def ids_sha256(ids: np.ndarray) -> str:
+    """SHA-256 of ids as decimal numbers joined by commas."""
+    written = _decimals(_WRITTEN).__getitem__ if ids.max(initial=0) < _WRITTEN and ids.min(initial=0) >= 0 else b"%d".__mod__
+    return hashlib.sha256(b",".join(map(written, ids.tolist()))).hexdigest()
+
+
 def id_digests(ids: Column) -> Column:
     """Struct of the number of ids and the SHA-256 of them as decimal numbers joined by commas."""
 
     @F.pandas_udf("n_tokens long, ids_sha256 string")
     def digests(arrays: pd.Series) -> pd.DataFrame:
-        rows = [(len(a), hashlib.sha256(",".join(map(str, a.tolist())).encode()).hexdigest()) for a in arrays]
+        rows = [(len(a), ids_sha256(a)) for a in arrays]
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256"], index=arrays.index)
 
     return digests(ids)

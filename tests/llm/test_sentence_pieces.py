@@ -58,6 +58,17 @@ def test_new_slices_are_merged_together(monkeypatch):
     assert all(any(c not in pieces.ids for c in part) for part in alone)
 
 
+def test_frequent_slices_are_merged_once(monkeypatch):
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        pieces, merged = sentence_pieces.SentencePieces(f.read(), cached=400), []
+    monkeypatch.setattr(pieces, "_merge_alike", lambda parts: merged.extend(parts) or type(pieces)._merge_alike(pieces, parts))
+    rng = random.Random(2)
+    for _ in range(60):
+        made_up = " ".join("".join(rng.choices("abcdefgh", k=9)) for _ in range(20))
+        pieces.encode_all([f"the house {made_up}"])
+    assert merged.count("▁house") == 1 and len(pieces._merged) <= 400
+
+
 def test_job_digests_every_row(spark, tmp_path):
     import sentencepiece
 
